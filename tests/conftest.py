@@ -18,8 +18,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    scratch = tempfile.mkdtemp(prefix="shopframe-tests-")
     session = (
         SparkSession.builder.master("local[8]")
+        .config("spark.checkpoint.dir", scratch)
         .appName("shopframe-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -27,10 +29,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="shopframe-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     from shopframe.session import configure
 
     configure(session)
