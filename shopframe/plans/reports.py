@@ -276,3 +276,59 @@ def accepted_events_per_customer(spark: SparkSession, data_dir: str) -> DataFram
 def top_line_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-ranked report line per customer (the rewritten report's window step)."""
     return top_line_frame(RevenueScope(Shop(spark, data_dir)))
+
+
+# Approximate distinct buyers -------------------------------------------------------------
+
+# Relative standard deviation of the sketch; 5% allowed error is about five of these.
+BUYERS_RSD = 0.01
+# Groups whose estimate is below this are counted exactly; with the sketch's
+# error, any group with fewer than 100 buyers is certain to fall under it.
+EXACT_BELOW = 1000
+
+
+def period_buyers_frame(shop: Shop, rsd: float = BUYERS_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct buyers per product category and payment month.
+
+    A HyperLogLog++ sketch per group is a partial aggregate, so the big groups
+    never shuffle their customer ids. Groups whose estimate is small are then
+    recounted exactly: only their rows are de-duplicated, and there the
+    de-duplicated rows are few by construction.
+    """
+    paid = shop.orders.filter(F.col("paid_at").isNotNull() & text.equals("payment_status", "paid")).select(
+        F.col("id").alias("order_id"), "customer_id",
+        F.date_trunc("month", F.col("paid_at")).alias("month"),
+    )
+    category = shop.products.select(
+        F.col("id").alias("product_id"), F.lower(F.trim(F.col("category"))).alias("category")
+    )
+    lines = (
+        shop.items.select("order_id", "product_id")
+        .join(paid, "order_id")
+        .join(category, "product_id")
+        .select("category", "month", "customer_id")
+    )
+    estimate = lines.groupBy("category", "month").agg(
+        F.approx_count_distinct("customer_id", rsd).alias("estimate")
+    )
+    small = estimate.filter(F.col("estimate") < exact_below).select("category", "month")
+
+    def same_group(a: DataFrame, b: DataFrame) -> Column:
+        # NULL categories form their own group, so they must match each other.
+        return a["category"].eqNullSafe(b["category"]) & (a["month"] == b["month"])
+
+    exact = (
+        lines.join(small, same_group(lines, small), "left_semi")
+        .groupBy("category", "month")
+        .agg(F.count_distinct("customer_id").alias("exact"))
+    )
+    return (
+        estimate.join(exact, same_group(estimate, exact), "left")
+        .select(estimate["category"], estimate["month"],
+                F.coalesce(exact["exact"], estimate["estimate"]).cast("bigint").alias("buyers"))
+    )
+
+
+def approx_period_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct buyers per category and payment month over the whole history."""
+    return period_buyers_frame(Shop(spark, data_dir))
