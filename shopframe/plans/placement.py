@@ -108,20 +108,36 @@ def basket_sums(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def normalized_baskets(requests: DataFrame) -> DataFrame:
     """One line per (request, product) with summed quantity; overflowing requests give no lines."""
-    sums, summary = basket_sums(requests)
-    ok = summary.filter(~F.col("overflow")).select("request_id")
-    return sums.join(ok, "request_id", "left_semi").select(
-        "request_id", "product_id", F.col("quantity").cast("int")
-    )
+    return Baskets(requests).lines
+
+
+class Baskets:
+    """Basket facts of one set of requests, parsed once and shared by every step."""
+
+    def __init__(self, requests: DataFrame, materialise: bool = False):
+        sums, summary = basket_sums(requests)
+        if materialise:
+            sums, summary = sums.checkpoint(eager=True), summary.checkpoint(eager=True)
+        self.requests = requests
+        self.sums = sums
+        self.summary = summary
+
+    @property
+    def lines(self) -> DataFrame:
+        """normalize_baskets: lines of requests whose sums all fit the quantity type."""
+        ok = self.summary.filter(~F.col("overflow")).select("request_id")
+        return self.sums.join(ok, "request_id", "left_semi").select(
+            "request_id", "product_id", F.col("quantity").cast("int")
+        )
 
 
-def validation(requests: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def validation(requests: DataFrame, customers: DataFrame, products: DataFrame,
+               baskets: Baskets | None = None) -> DataFrame:
     """request_id, reason: the first failing rule, or NULL."""
-    sums, summary = basket_sums(requests)
-    lines = sums.join(summary.filter(~F.col("overflow")).select("request_id"), "request_id", "left_semi")
+    baskets = baskets or Baskets(requests)
     stock = products.select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("stock"))
     line_flags = (
-        lines.join(stock, "product_id", "left")
+        baskets.lines.join(stock, "product_id", "left")
         .groupBy("request_id")
         .agg(
             F.max(F.col("stock").isNull()).alias("missing_product"),
@@ -130,7 +146,7 @@ def validation(requests: DataFrame, customers: DataFrame, products: DataFrame) -
     )
     active = customers.select(F.col("id").alias("customer_id"), F.col("is_active").alias("_active"))
     r = (
-        requests.join(summary, "request_id", "left")
+        requests.join(baskets.summary, "request_id", "left")
         .join(line_flags, "request_id", "left")
         .join(active, "customer_id", "left")
     )
@@ -147,13 +163,14 @@ def validation(requests: DataFrame, customers: DataFrame, products: DataFrame) -
     return r.select("request_id", reason.alias("reason"))
 
 
-def allocation(requests: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def allocation(requests: DataFrame, customers: DataFrame, products: DataFrame,
+               baskets: Baskets | None = None, reasons: DataFrame | None = None) -> DataFrame:
     """request_id, accepted for every request that fails on stock alone or not at all."""
-    considered = validation(requests, customers, products).filter(
-        F.col("reason").isNull() | (F.col("reason") == NO_STOCK)
-    )
+    baskets = baskets or Baskets(requests, materialise=True)
+    reasons = reasons if reasons is not None else validation(requests, customers, products, baskets)
+    considered = reasons.filter(F.col("reason").isNull() | (F.col("reason") == NO_STOCK))
     lines = (
-        normalized_baskets(requests)
+        baskets.lines
         .join(considered.select("request_id"), "request_id", "left_semi")
         .join(products.select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("stock")), "product_id")
     )
@@ -191,9 +208,10 @@ def _unique_numbers(new_orders: DataFrame, existing: DataFrame, max_rounds: int
 def placement(shop: Shop, as_of: dt.datetime = PLACED_AS_OF) -> dict[str, DataFrame]:
     """Every output of one placement run, derived from the same materialised decisions."""
     requests, customers, products = shop.requests, shop.customers, shop.products
-    reasons = validation(requests, customers, products).checkpoint(eager=True)
-    decided = allocation(requests, customers, products).checkpoint(eager=True)
-    baskets = normalized_baskets(requests)
+    facts = Baskets(requests, materialise=True)
+    reasons = validation(requests, customers, products, facts).checkpoint(eager=True)
+    decided = allocation(requests, customers, products, facts, reasons).checkpoint(eager=True)
+    baskets = facts.lines
     accepted = decided.filter("accepted").select("request_id")
     price = products.select(F.col("id").alias("product_id"), "price")
     lines = baskets.join(accepted, "request_id", "left_semi").join(price, "product_id")

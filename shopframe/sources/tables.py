@@ -89,10 +89,24 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores over all cores.
+
+    A table stored as one or two Parquet row groups scans in one or two tasks,
+    and the per-row JSON and text checks would then run on one core. Filters
+    and column pruning still reach the scan below the repartition. Large
+    inputs already have at least one split per core and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw shop table from ``<data_dir>/<name>.parquet`` with its declared schema."""
     configure(spark)
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 @dataclass
