@@ -60,37 +60,40 @@ def _bad_time(col: str) -> Column:
     return F.col(col).isNotNull() & ~times.is_valid_time(F.col(col))
 
 
-TYPE_RULES: dict[str, Rules] = {
-    "customers": [
-        ("type:public_code", _longer("public_code", 12)),
-        ("type:email", _longer("email", 320)),
-        ("type:phone", _longer("phone", 11)),
-        ("type:full_name", _longer("full_name", 160)),
-        ("type:loyalty_points", _outside("loyalty_points", 0, UINT32_MAX)),
-        ("type:rating", _outside("rating", 0, UINT8_MAX)),
-    ],
-    "products": [
-        ("type:sku", _longer("sku", 32)),
-        ("type:title", _longer("title", 160)),
-        ("type:description", text.utf8_bytes("description") > TEXT_MAX_BYTES),
-        ("type:stock_quantity", _outside("stock_quantity", 0, UINT32_MAX)),
-        ("type:weight_grams", _outside("weight_grams", 0, UINT24_MAX)),
-        ("type:manufactured_year",
-         (F.col("manufactured_year") != 0) & _outside("manufactured_year", 1901, 2155)),
-    ],
-    "orders": [
-        ("type:order_number", _longer("order_number", 14)),
-        ("type:customer_comment", _longer("customer_comment", 500)),
-        ("type:delivery_time_from", _bad_time("delivery_time_from")),
-        ("type:delivery_time_to", _bad_time("delivery_time_to")),
-    ],
-    "order_items": [
-        ("type:quantity", _outside("quantity", 0, UINT16_MAX)),
-    ],
-    "order_events": [
-        ("type:event_type", _longer("event_type", 40)),
-    ],
-}
+def type_rules() -> dict[str, Rules]:
+    """Type rules: text lengths, unsigned ranges and time formats."""
+    return {
+        "customers": [
+            ("type:public_code", _longer("public_code", 12)),
+            ("type:email", _longer("email", 320)),
+            ("type:phone", _longer("phone", 11)),
+            ("type:full_name", _longer("full_name", 160)),
+            ("type:loyalty_points", _outside("loyalty_points", 0, UINT32_MAX)),
+            ("type:rating", _outside("rating", 0, UINT8_MAX)),
+        ],
+        "products": [
+            ("type:sku", _longer("sku", 32)),
+            ("type:title", _longer("title", 160)),
+            ("type:description", text.utf8_bytes("description") > TEXT_MAX_BYTES),
+            ("type:stock_quantity", _outside("stock_quantity", 0, UINT32_MAX)),
+            ("type:weight_grams", _outside("weight_grams", 0, UINT24_MAX)),
+            ("type:manufactured_year",
+             (F.col("manufactured_year") != 0) & _outside("manufactured_year", 1901, 2155)),
+        ],
+        "orders": [
+            ("type:order_number", _longer("order_number", 14)),
+            ("type:customer_comment", _longer("customer_comment", 500)),
+            ("type:delivery_time_from", _bad_time("delivery_time_from")),
+            ("type:delivery_time_to", _bad_time("delivery_time_to")),
+        ],
+        "order_items": [
+            ("type:quantity", _outside("quantity", 0, UINT16_MAX)),
+        ],
+        "order_events": [
+            ("type:event_type", _longer("event_type", 40)),
+        ],
+    }
+
 
 REQUIRED: dict[str, Sequence[str]] = {
     "customers": ("public_code", "email", "full_name", "loyalty_points", "rating", "is_active",
@@ -103,37 +106,40 @@ REQUIRED: dict[str, Sequence[str]] = {
     "order_events": ("order_id", "event_type", "payload", "created_at"),
 }
 
-NOT_NULL_RULES: dict[str, Rules] = {
-    table: [(f"not_null:{c}", F.col(c).isNull()) for c in cols] for table, cols in REQUIRED.items()
-}
 
-_window_start = times.time_seconds(F.col("delivery_time_from"))
-_window_end = times.time_seconds(F.col("delivery_time_to"))
-
-CHECK_RULES: dict[str, Rules] = {
-    "customers": [
-        ("check:rating", F.col("rating") > 5),
-        ("check:preferences", _not_object("preferences")),
-    ],
-    "products": [
-        ("check:price", F.col("price") < 0),
-        ("check:stock_quantity", F.col("stock_quantity") < 0),
-        ("check:attributes", _not_object("attributes")),
-    ],
-    "orders": [
-        ("check:total_amount", F.col("total_amount") < 0),
-        ("check:delivery_window", _window_end <= _window_start),
-        ("check:delivery_details", _not_object("delivery_details")),
-    ],
-    "order_items": [
-        ("check:quantity", F.col("quantity") <= 0),
-        ("check:unit_price", F.col("unit_price") < 0),
-        ("check:discount_percent", _outside("discount_percent", 0, 100)),
-    ],
-    "order_events": [
-        ("check:payload", _not_object("payload")),
-    ],
-}
+def not_null_rules() -> dict[str, Rules]:
+    """A rule per required column."""
+    return {table: [(f"not_null:{c}", F.col(c).isNull()) for c in cols] for table, cols in REQUIRED.items()}
+
+
+def check_rules_by_table() -> dict[str, Rules]:
+    """The schema's twelve CHECK rules."""
+    window_start = times.time_seconds(F.col("delivery_time_from"))
+    window_end = times.time_seconds(F.col("delivery_time_to"))
+    return {
+        "customers": [
+            ("check:rating", F.col("rating") > 5),
+            ("check:preferences", _not_object("preferences")),
+        ],
+        "products": [
+            ("check:price", F.col("price") < 0),
+            ("check:stock_quantity", F.col("stock_quantity") < 0),
+            ("check:attributes", _not_object("attributes")),
+        ],
+        "orders": [
+            ("check:total_amount", F.col("total_amount") < 0),
+            ("check:delivery_window", window_end <= window_start),
+            ("check:delivery_details", _not_object("delivery_details")),
+        ],
+        "order_items": [
+            ("check:quantity", F.col("quantity") <= 0),
+            ("check:unit_price", F.col("unit_price") < 0),
+            ("check:discount_percent", _outside("discount_percent", 0, 100)),
+        ],
+        "order_events": [
+            ("check:payload", _not_object("payload")),
+        ],
+    }
 
 # (key name, columns, compared under the shop collation)
 UNIQUE_KEYS: dict[str, list[tuple[str, Sequence[str], bool]]] = {
@@ -285,7 +291,8 @@ def full_report(tables: dict[str, DataFrame]) -> DataFrame:
         F.lit(SOURCE["products"]).alias("table"), "id", F.lit("set:tags").alias("rule")
     )
     return _union([
-        rule_report(tables, TYPE_RULES), rule_report(tables, NOT_NULL_RULES), rule_report(tables, CHECK_RULES),
+        rule_report(tables, type_rules()), rule_report(tables, not_null_rules()),
+        rule_report(tables, check_rules_by_table()),
         foreign_key_report(tables).select("table", "id", "rule"), dup, enum, tags,
     ]).distinct()
 
@@ -306,17 +313,17 @@ def assert_conformant(report: DataFrame) -> None:
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text lengths, unsigned ranges and time formats of the raw shop columns."""
-    return rule_report(raw_tables(Shop(spark, data_dir)), TYPE_RULES)
+    return rule_report(raw_tables(Shop(spark, data_dir)), type_rules())
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULLs in required columns."""
-    return rule_report(raw_tables(Shop(spark, data_dir)), NOT_NULL_RULES)
+    return rule_report(raw_tables(Shop(spark, data_dir)), not_null_rules())
 
 
 def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema's twelve CHECK rules."""
-    return rule_report(raw_tables(Shop(spark, data_dir)), CHECK_RULES)
+    return rule_report(raw_tables(Shop(spark, data_dir)), check_rules_by_table())
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
