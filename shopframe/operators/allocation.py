@@ -16,7 +16,7 @@ on some line (it cannot fit). Rejected requests stop counting. The earliest
 undecided request always has ``lo == hi`` and is settled, so every round
 makes progress; in practice a handful of rounds settles everything.
 
-Each round's state is checkpointed to the cluster-shared checkpoint folder,
+Each round's state is written to the cluster-shared folder and read back,
 so lineage stays short and a lost executor recomputes at most one round.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shopframe.operators.prefix import chunk_column, exclusive_running_sums
 from shopframe.session import shared_dir
+from shopframe.sources.sinks import stage
 
 MAX_ROUNDS = 500
 
@@ -45,8 +46,8 @@ def allocate(lines: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     state = lines.select("request_id", "product_id", "quantity", "stock").withColumn(
         "status", F.lit("U")
     )
+    state = stage(state, "allocation_round")
     chunk = chunk_column(state, "request_id")
-    state = state.checkpoint(eager=True)
     for _ in range(max_rounds):
         sums = exclusive_running_sums(
             state.withColumn("_accepted_qty", F.when(F.col("status") == "A", F.col("quantity")).otherwise(0))
@@ -65,11 +66,11 @@ def allocate(lines: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
                 F.when(F.col("fits"), "A").when(F.col("cannot"), "R").otherwise("U").alias("new_status"),
             )
         )
-        state = (
+        state = stage(
             state.join(verdict, "request_id", "left")
             .withColumn("status", F.coalesce(F.col("new_status"), F.col("status")))
-            .drop("new_status")
-            .checkpoint(eager=True)
+            .drop("new_status"),
+            "allocation_round",
         )
         if state.filter(F.col("status") == "U").limit(1).count() == 0:
             break

@@ -23,7 +23,7 @@ from shopframe.functions.money import loyalty_points
 from shopframe.operators.allocation import allocate
 from shopframe.operators.ids import sequential_ids
 from shopframe.plans.orders import order_number
-from shopframe.sources.sinks import publish, read_published
+from shopframe.sources.sinks import publish, read_published, stage
 from shopframe.sources.tables import Shop
 
 MAX_LINE_QUANTITY = 65_535
@@ -46,44 +46,49 @@ BAD_DETAILS = "Delivery details must be a JSON object"
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _integer(v: Column) -> Column:
+def _integer(value: str, kind: str, text: str) -> Column:
     """A JSON integer or a string of digits as bigint; NULL for anything else."""
-    kind = F.schema_of_variant(v)
-    as_text = F.try_variant_get(v, "$", "string")
+    v, k, t = F.col(value), F.col(kind), F.col(text)
     return (
-        F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
-        .when(kind.rlike(r"^DECIMAL\(\d+,0\)$"), F.try_variant_get(v, "$", "bigint"))
-        .when((kind == "STRING") & as_text.rlike(r"^[0-9]+$"), as_text.try_cast("bigint"))
+        F.when(k.isin(*_INTEGER_KINDS) | k.rlike(r"^DECIMAL\(\d+,0\)$"), F.try_variant_get(v, "$", "bigint"))
+        .when((k == "STRING") & t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
     )
 
 
-def _quantity(v: Column) -> Column:
+def _quantity(value: str, kind: str, text: str) -> Column:
     """A JSON number rounded half away from zero, or a digit string; NULL if negative, too large or another type."""
-    kind = F.schema_of_variant(v)
-    as_text = F.try_variant_get(v, "$", "string")
-    exact = F.round(F.try_variant_get(v, "$", "decimal(38,6)"), 0)
+    v, k, t = F.col(value), F.col(kind), F.col(text)
     number = (
-        F.when(kind.isin(*_INTEGER_KINDS) | kind.startswith("DECIMAL"), exact)
-        .when(kind.isin("DOUBLE", "FLOAT"), F.round(F.try_variant_get(v, "$", "double"), 0).try_cast("decimal(38,0)"))
-        .when((kind == "STRING") & as_text.rlike(r"^[0-9]+$"), as_text.try_cast("decimal(38,0)"))
+        F.when(k.isin(*_INTEGER_KINDS) | k.startswith("DECIMAL"), F.round(F.try_variant_get(v, "$", "decimal(38,6)"), 0))
+        .when(k.isin("DOUBLE", "FLOAT"), F.round(F.try_variant_get(v, "$", "double"), 0).try_cast("decimal(38,0)"))
+        .when((k == "STRING") & t.rlike(r"^[0-9]+$"), t.try_cast("decimal(38,0)"))
     )
     return F.when((number >= 0) & (number <= MAX_LINE_QUANTITY), number.cast("int"))
 
 
 def basket_elements(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Basket elements (request_id, product_id, quantity) and per request whether items is one JSON array."""
-    parsed = requests.withColumn("_doc", js.document(F.col("items")))
-    parsed = parsed.withColumn(
+    """Basket elements (request_id, product_id, quantity) and per request whether items is one JSON array.
+
+    Each intermediate value is its own column, computed once per element.
+    """
+    parsed = requests.select("request_id", js.document(F.col("items")).alias("_doc")).withColumn(
         "items_ok", F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("ARRAY"), F.lit(False))
     )
-    elements = parsed.filter("items_ok").select(
-        "request_id", F.explode(F.col("_doc").cast("array<variant>")).alias("e")
+    elements = (
+        parsed.filter("items_ok")
+        .select("request_id", F.explode(F.col("_doc").cast("array<variant>")).alias("e"))
+        .withColumn("_obj", F.when(F.schema_of_variant(F.col("e")).startswith("OBJECT"), F.col("e")))
+        .withColumn("_pv", F.try_variant_get(F.col("_obj"), "$.product_id", "variant"))
+        .withColumn("_qv", F.try_variant_get(F.col("_obj"), "$.quantity", "variant"))
+        .withColumn("_pk", F.schema_of_variant(F.col("_pv")))
+        .withColumn("_qk", F.schema_of_variant(F.col("_qv")))
+        .withColumn("_pt", F.try_variant_get(F.col("_pv"), "$", "string"))
+        .withColumn("_qt", F.try_variant_get(F.col("_qv"), "$", "string"))
     )
-    obj = F.when(F.schema_of_variant(F.col("e")).startswith("OBJECT"), F.col("e"))
     return elements.select(
         "request_id",
-        _integer(F.try_variant_get(obj, "$.product_id", "variant")).alias("product_id"),
-        _quantity(F.try_variant_get(obj, "$.quantity", "variant")).alias("quantity"),
+        _integer("_pv", "_pk", "_pt").alias("product_id"),
+        _quantity("_qv", "_qk", "_qt").alias("quantity"),
     ), parsed.select("request_id", "items_ok")
 
 
@@ -117,7 +122,7 @@ class Baskets:
     def __init__(self, requests: DataFrame, materialise: bool = False):
         sums, summary = basket_sums(requests)
         if materialise:
-            sums, summary = sums.checkpoint(eager=True), summary.checkpoint(eager=True)
+            sums, summary = stage(sums, "basket_sums"), stage(summary, "basket_summary")
         self.requests = requests
         self.sums = sums
         self.summary = summary
@@ -192,7 +197,7 @@ def _unique_numbers(new_orders: DataFrame, existing: DataFrame, max_rounds: int
         clash_self = pending.join(dup.filter("n > 1"), "order_number").filter(
             F.col("order_id") != F.col("keep")
         ).select("order_id")
-        clashes = clash_existing.unionByName(clash_self).distinct().checkpoint(eager=True)
+        clashes = stage(clash_existing.unionByName(clash_self).distinct(), "number_clashes")
         ok = pending.join(clashes, "order_id", "left_anti")
         settled = ok if settled is None else settled.unionByName(ok)
         if clashes.limit(1).count() == 0:
@@ -209,8 +214,8 @@ def placement(shop: Shop, as_of: dt.datetime = PLACED_AS_OF) -> dict[str, DataFr
     """Every output of one placement run, derived from the same materialised decisions."""
     requests, customers, products = shop.requests, shop.customers, shop.products
     facts = Baskets(requests, materialise=True)
-    reasons = validation(requests, customers, products, facts).checkpoint(eager=True)
-    decided = allocation(requests, customers, products, facts, reasons).checkpoint(eager=True)
+    reasons = stage(validation(requests, customers, products, facts), "reasons")
+    decided = stage(allocation(requests, customers, products, facts, reasons), "decisions")
     baskets = facts.lines
     accepted = decided.filter("accepted").select("request_id")
     price = products.select(F.col("id").alias("product_id"), "price")
@@ -220,9 +225,9 @@ def placement(shop: Shop, as_of: dt.datetime = PLACED_AS_OF) -> dict[str, DataFr
     ).withColumn("total_amount", F.round(F.col("_sum"), 2).try_cast("decimal(12,2)"))
     max_order = shop.orders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
     numbered = sequential_ids(totals, "request_id", "order_id", max_order)
-    numbered = numbered.join(
+    numbered = stage(numbered.join(
         _unique_numbers(numbered.select("order_id"), shop.orders), "order_id"
-    ).checkpoint(eager=True)
+    ), "numbered")
 
     receipts = (
         reasons.join(decided, "request_id", "left")

@@ -279,21 +279,33 @@ def foreign_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def row_rules() -> dict[str, Rules]:
+    """Every rule decided by one row alone: types, required columns, CHECKs, enums and the tag set."""
+    rules = {t: list(r) for t, r in type_rules().items()}
+    for extra in (not_null_rules(), check_rules_by_table()):
+        for t, r in extra.items():
+            rules[t] += r
+    for table, column, members in ENUMS:
+        member, _ = enum_member(column, members)
+        rules[table].append((f"enum:{column}", F.col(column).isNotNull() & member.isNull()))
+    _, unknown = set_members(F.col("tags"))
+    rules["products"].append(("set:tags", F.col("tags").isNotNull() & (F.size(unknown) > 0)))
+    return rules
+
+
 def full_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every (table, id, rule) violation of every kind, each once."""
+    """Every (table, id, rule) violation of every kind, each once.
+
+    All rules decided by one row are evaluated in a single pass per table;
+    only uniqueness and references need a shuffle.
+    """
     dup = unique_report(tables).select(
         "table", F.explode(F.slice("ids", 2, F.lit(1 << 30))).alias("id"), F.concat(F.lit("unique:"), "key").alias("rule")
     )
-    enum = enum_report(tables).filter(~F.col("known")).select(
-        "table", "id", F.concat(F.lit("enum:"), "column").alias("rule")
-    )
-    tags = set_report(tables["products"]).filter(F.size("unknown") > 0).select(
-        F.lit(SOURCE["products"]).alias("table"), "id", F.lit("set:tags").alias("rule")
-    )
     return _union([
-        rule_report(tables, type_rules()), rule_report(tables, not_null_rules()),
-        rule_report(tables, check_rules_by_table()),
-        foreign_key_report(tables).select("table", "id", "rule"), dup, enum, tags,
+        rule_report(tables, row_rules()),
+        foreign_key_report(tables).select("table", "id", "rule"),
+        dup,
     ]).distinct()
 
 

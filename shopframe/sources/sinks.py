@@ -34,3 +34,16 @@ def publish(spark: SparkSession, job: str, outputs: dict[str, DataFrame]) -> dic
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Materialise ``df`` once as Parquet in the shared folder and continue from the written copy.
+
+    This cuts lineage like a reliable checkpoint but computes the data once
+    (an eager checkpoint runs its plan a second time to write it) and keeps
+    columnar statistics for the steps that read it back.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, f"stage/{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

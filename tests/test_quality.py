@@ -200,6 +200,12 @@ def test_conformance_report_is_the_union(spark, odd):
     report = [tuple(r) for r in q.full_report(t).collect()]
     assert len(report) == len(set(report))
     parts = set(_model_types(t)) | _model_checks(t)
-    assert parts <= set(report)
+    parts |= {tuple(r) for r in q.rule_report(t, q.not_null_rules()).collect()}
+    parts |= {(r.table, r.id, r.rule) for r in q.foreign_key_report(t).collect()}
+    for r in q.unique_report(t).collect():
+        parts |= {(r.table, i, f"unique:{r.key}") for i in list(r.ids)[1:]}
+    parts |= {(r.table, r.id, f"enum:{r.column}") for r in q.enum_report(t).collect() if not r.known}
+    parts |= {("store_products", r.id, "set:tags") for r in q.set_report(t["products"]).collect() if r.unknown}
+    assert set(report) == parts
     with pytest.raises(q.NonConformingData):
         q.assert_conformant(q.full_report(t))
