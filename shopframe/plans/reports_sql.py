@@ -56,11 +56,22 @@ select customer_id, rn::int as rank, order_id, product_id, title, line_total fro
 """
 
 REVENUE_THRESHOLD_SQL = _LINES + """
-, per_customer as (select customer_id, sum(line_total) as revenue from lines group by customer_id)
-select count(*)::bigint as customers,
-       round(sum(revenue) / count(revenue), 6)::decimal(38,6) as average_revenue,
-       (round(sum(revenue) / count(revenue), 6)::decimal(38,6) * 0.7)::decimal(38,6) as threshold
-from per_customer
+, per_customer as (select customer_id, sum(line_total) as revenue from lines group by customer_id),
+basis as (
+    select count(*) as customers, count(revenue) as n, sum(cast(revenue * 100 as hugeint)) as cents
+    from per_customer
+),
+mean as (
+    -- the mean in millionths, rounded half away from zero with integer arithmetic
+    select customers, n,
+           case when n = 0 then null
+                else sign(cents) * ((2 * abs(cents) * 10000 + n) // (2 * n)) end as micros
+    from basis
+)
+select customers::bigint as customers,
+       (micros::decimal(38,0) / 1000000)::decimal(38,6) as average_revenue,
+       ((sign(micros) * ((abs(micros) * 7 * 2 + 10) // 20))::decimal(38,0) / 1000000)::decimal(38,6) as threshold
+from mean
 """
 
 REVENUE_REPORT_SQL = _LINES + """
