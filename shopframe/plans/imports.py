@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.functions import text
+from shopframe.operators.tables import update_where
 from shopframe.session import fresh_dir
 from shopframe.sources import text_files as tf
 from shopframe.sources.tables import Shop
@@ -38,7 +39,7 @@ def import_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
     raw.write.partitionBy("target_table").parquet(f"{base}/loaded")
     loaded = spark.read.parquet(f"{base}/loaded")
-    cleaned = loaded.withColumn("city", tf.clean_city(F.col("city")))
+    cleaned = update_where(loaded, F.lit(True), {"city": tf.clean_city(F.col("city"))})
     cleaned.write.partitionBy("target_table").parquet(f"{base}/cleaned")
     return spark.read.parquet(f"{base}/cleaned").select("target_table", "email", "city")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopframe.functions import ip, text
 from shopframe.functions import json as js
 from shopframe.operators.ids import sequential_ids
+from shopframe.operators.tables import absent_rows, update_where
 from shopframe.plans import catalog
 from shopframe.plans.orders import events_with_addresses
 from shopframe.sources.sinks import publish, read_published
@@ -108,18 +109,16 @@ def with_favorite(customers: DataFrame, category: str) -> DataFrame:
             F.create_map(F.lit("favorite_categories"), F.parse_json(F.to_json(appended))),
         )
     )
-    return (
-        customers.withColumn("_doc", js.object_document(prefs))
-        .withColumn("changed", F.coalesce(changed, F.lit(False)))
-        .withColumn("preferences", F.when(F.col("changed"), updated).otherwise(prefs))
-        .drop("_doc")
+    staged = customers.withColumn("_doc", js.object_document(prefs)).withColumn(
+        "changed", F.coalesce(changed, F.lit(False))
     )
+    return update_where(staged, F.col("changed"), {"preferences": updated}).drop("_doc")
 
 
 def json_checked_events(orders: DataFrame, events: DataFrame, as_of=CHECKED_AS_OF) -> DataFrame:
     """One new json_checked event per order that has none, with ids above every existing event id."""
     checked = events.filter(text.equals("event_type", CHECKED_EVENT)).select("order_id")
-    missing = orders.select(F.col("id").alias("order_id")).join(checked, "order_id", "left_anti")
+    missing = absent_rows(checked, orders.select(F.col("id").alias("order_id")), ["order_id"])
     max_id = events.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
     numbered = sequential_ids(missing, "order_id", "id", max_id)
     return numbered.select(

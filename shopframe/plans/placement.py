@@ -24,7 +24,8 @@ from shopframe.operators.allocation import allocate
 from shopframe.operators.ids import sequential_ids
 from shopframe.plans.orders import order_number
 from shopframe.sources.sinks import publish, read_published, stage
-from shopframe.sources.tables import Shop
+from shopframe.operators.tables import SHOP_DEFAULTS, with_defaults
+from shopframe.sources.tables import RAW_SCHEMAS, Shop
 
 MAX_LINE_QUANTITY = 65_535
 MAX_COMMENT = 500
@@ -238,15 +239,13 @@ def placement(shop: Shop, as_of: dt.datetime = PLACED_AS_OF) -> dict[str, DataFr
         )
     )
     created = F.to_timestamp(F.lit(as_of.isoformat(sep=" ")))
-    new_orders = numbered.join(requests, "request_id").select(
-        F.col("order_id").alias("id"), "order_number", "customer_id",
-        F.lit("new").alias("status"), F.lit("waiting").alias("payment_status"), "total_amount",
-        F.lit(None).cast("date").alias("delivery_date"),
-        F.lit(None).cast("string").alias("delivery_time_from"),
-        F.lit(None).cast("string").alias("delivery_time_to"),
-        created.cast("timestamp_ntz").alias("created_at"),
-        F.lit(None).cast("timestamp").alias("paid_at"),
-        "delivery_details", "customer_comment",
+    # Placed orders start as new and waiting, created now: the table's declared defaults.
+    new_orders = with_defaults(
+        numbered.join(requests, "request_id").select(
+            F.col("order_id").alias("id"), "order_number", "customer_id", "total_amount",
+            "delivery_details", "customer_comment",
+        ),
+        RAW_SCHEMAS["store_orders"], SHOP_DEFAULTS["store_orders"], as_of,
     )
     max_line = shop.items.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
     new_lines = sequential_ids(
@@ -254,10 +253,8 @@ def placement(shop: Shop, as_of: dt.datetime = PLACED_AS_OF) -> dict[str, DataFr
         .withColumn("_seq", F.col("order_id") * F.lit(1 << 20) + F.dense_rank().over(
             Window.partitionBy("order_id").orderBy("product_id"))),
         "_seq", "id", max_line,
-    ).select(
-        "id", "order_id", "product_id", F.col("quantity").cast("int"),
-        F.col("price").alias("unit_price"), F.lit(0).cast("decimal(5,2)").alias("discount_percent"),
-    )
+    ).select("id", "order_id", "product_id", "quantity", F.col("price").alias("unit_price"))
+    new_lines = with_defaults(new_lines, RAW_SCHEMAS["store_order_items"], SHOP_DEFAULTS["store_order_items"], as_of)
     demand = new_lines.groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
     new_products = products.join(demand.withColumnRenamed("product_id", "id"), "id", "left").withColumn(
         "stock_quantity", F.col("stock_quantity") - F.coalesce(F.col("_taken"), F.lit(0))

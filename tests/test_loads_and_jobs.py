@@ -200,3 +200,24 @@ def test_approx_buyers_within_error_and_exact_when_small(spark, odd):
             assert got[k] == n
         else:
             assert abs(got[k] - n) <= 0.05 * n
+
+
+def test_insert_defaults_only_omitted_columns(spark):
+    import datetime as dt
+
+    from shopframe.operators.tables import SHOP_DEFAULTS, absent_rows, insert_rows, update_where
+    from shopframe.sources.tables import RAW_SCHEMAS
+
+    target = spark.createDataFrame([], RAW_SCHEMAS["store_orders"])
+    rows = spark.createDataFrame([(9, "ORD-0000000009", 1, None)],
+                                 "id long, order_number string, customer_id long, status string")
+    out = insert_rows(target, rows, SHOP_DEFAULTS["store_orders"], dt.datetime(2026, 5, 3, 12)).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert r.status is None  # given as an explicit NULL, so not defaulted
+    assert r.payment_status == "waiting" and str(r.total_amount) == "0.00"
+    assert r.created_at == dt.datetime(2026, 5, 3, 12) and r.paid_at is None
+    again = absent_rows(spark.createDataFrame(out), rows, ["id"])
+    assert again.count() == 0
+    upd = update_where(spark.createDataFrame(out), F.col("customer_id") == 1, {"status": F.lit("paid")})
+    assert upd.first().status == "paid"
