@@ -217,7 +217,7 @@ def test_insert_defaults_only_omitted_columns(spark):
     assert r.status is None  # given as an explicit NULL, so not defaulted
     assert r.payment_status == "waiting" and str(r.total_amount) == "0.00"
     assert r.created_at == dt.datetime(2026, 5, 3, 12) and r.paid_at is None
-    again = absent_rows(spark.createDataFrame(out), rows, ["id"])
-    assert again.count() == 0
-    upd = update_where(spark.createDataFrame(out), F.col("customer_id") == 1, {"status": F.lit("paid")})
+    written = spark.createDataFrame(out, RAW_SCHEMAS["store_orders"])
+    assert absent_rows(written, rows, ["id"]).count() == 0
+    upd = update_where(written, F.col("customer_id") == 1, {"status": F.lit("paid")})
     assert upd.first().status == "paid"
