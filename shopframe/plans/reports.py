@@ -332,3 +332,59 @@ def period_buyers_frame(shop: Shop, rsd: float = BUYERS_RSD, exact_below: int =
 def approx_period_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct buyers per category and payment month over the whole history."""
     return period_buyers_frame(Shop(spark, data_dir))
+
+
+# Exact dashboards ---------------------------------------------------------------------------
+
+
+def _paid_lines(shop: Shop) -> DataFrame:
+    """Lines of orders paid at a known time whose product exists: category, month, order, customer, total."""
+    paid = shop.orders.filter(F.col("paid_at").isNotNull() & text.equals("payment_status", "paid")).select(
+        F.col("id").alias("order_id"), "customer_id", F.date_trunc("month", F.col("paid_at")).alias("month"),
+    )
+    category = shop.products.select(
+        F.col("id").alias("product_id"), F.lower(F.trim(F.col("category"))).alias("category")
+    )
+    return priced_lines(shop.items).join(paid, "order_id").join(category, "product_id")
+
+
+def revenue_by_category_month_frame(shop: Shop) -> DataFrame:
+    return _paid_lines(shop).groupBy("category", "month").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("line_total").cast("decimal(22,2)").alias("revenue"),
+    )
+
+
+def revenue_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact paid revenue, units and orders per product category and payment month."""
+    return revenue_by_category_month_frame(Shop(spark, data_dir))
+
+
+def order_status_summary_frame(shop: Shop) -> DataFrame:
+    """Orders, their stored totals and payment coverage per canonical status pair.
+
+    Statuses outside the declared domain keep their stored text so they stay visible.
+    """
+    from shopframe.plans.quality import ORDER_STATUSES, PAYMENT_STATUSES, enum_member
+
+    status, _ = enum_member("status", ORDER_STATUSES)
+    payment, _ = enum_member("payment_status", PAYMENT_STATUSES)
+    return (
+        shop.orders.select(
+            F.coalesce(status, F.col("status")).alias("status"),
+            F.coalesce(payment, F.col("payment_status")).alias("payment_status"),
+            "total_amount", "paid_at",
+        )
+        .groupBy("status", "payment_status")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("total_amount").cast("decimal(22,2)").alias("total_amount"),
+            F.count("paid_at").alias("with_paid_at"),
+        )
+    )
+
+
+def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order counts, stored totals and payment timestamps per canonical status pair."""
+    return order_status_summary_frame(Shop(spark, data_dir))

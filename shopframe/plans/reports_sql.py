@@ -123,3 +123,26 @@ where c.is_active and c.rating >= 3 and f.revenue * m.n >= m.total * 0.7
 order by f.revenue desc, f.last_paid_at desc, f.customer_id
 limit 10
 """
+
+REVENUE_BY_CATEGORY_MONTH_SQL = """
+with paid as (
+    select id as order_id, date_trunc('month', paid_at at time zone 'UTC') as month from store_orders
+    where paid_at is not null and lower(strip_accents(payment_status)) = 'paid'
+)
+select lower(trim(p.category)) as category, paid.month, count(distinct i.order_id)::bigint as orders,
+       sum(i.quantity)::bigint as units,
+       sum(try_cast(round(cast(i.quantity as decimal(10,0)) * i.unit_price
+                 * (100 - coalesce(i.discount_percent, 0)) * 0.01, 2) as decimal(12,2)))::decimal(22,2) as revenue
+from store_order_items i join paid using (order_id) join store_products p on p.id = i.product_id
+group by 1, 2
+"""
+
+ORDER_STATUS_SUMMARY_SQL = """
+select case when lower(strip_accents(status)) in ('new','paid','packed','shipped','completed','cancelled')
+            then lower(strip_accents(status)) else status end as status,
+       case when lower(strip_accents(payment_status)) in ('waiting','paid','refunded')
+            then lower(strip_accents(payment_status)) else payment_status end as payment_status,
+       count(*)::bigint as orders, sum(total_amount)::decimal(22,2) as total_amount,
+       count(paid_at)::bigint as with_paid_at
+from store_orders group by 1, 2
+"""

@@ -11,6 +11,8 @@ CASES = [
     (reports.top_product_per_customer, reports_sql.TOP_PRODUCT_PER_CUSTOMER_SQL, False),
     (reports.accepted_events_per_customer, reports_sql.ACCEPTED_EVENTS_PER_CUSTOMER_SQL, False),
     (reports.top_line_per_customer, reports_sql.TOP_LINE_PER_CUSTOMER_SQL, False),
+    (reports.revenue_by_category_month, reports_sql.REVENUE_BY_CATEGORY_MONTH_SQL, False),
+    (reports.order_status_summary, reports_sql.ORDER_STATUS_SUMMARY_SQL, False),
 ]
 
 
