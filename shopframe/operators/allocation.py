@@ -40,21 +40,26 @@ def allocate(lines: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Decide every request of ``lines`` (request_id, product_id, quantity, stock).
 
     Returns one row per request: request_id, accepted.
+
+    The working set shrinks every round: lines of rejected requests never
+    count again, and a product whose requests are all settled can no longer
+    influence an undecided one, so both leave the working set. Each round's
+    settled requests are written once and unioned at the end.
     """
     spark = lines.sparkSession
-    shared_dir(spark)  # checkpoints need the shared folder
-    state = lines.select("request_id", "product_id", "quantity", "stock").withColumn(
-        "status", F.lit("U")
+    shared_dir(spark)  # rounds are written below the shared folder
+    state = stage(
+        lines.select("request_id", "product_id", "quantity", "stock").withColumn("status", F.lit("U")),
+        "allocation_round",
     )
-    state = stage(state, "allocation_round")
     chunk = chunk_column(state, "request_id")
+    settled_parts = []
     for _ in range(max_rounds):
         sums = exclusive_running_sums(
-            state.withColumn("_accepted_qty", F.when(F.col("status") == "A", F.col("quantity")).otherwise(0))
-            .withColumn("_live_qty", F.when(F.col("status") != "R", F.col("quantity")).otherwise(0)),
-            "product_id", "request_id", {"lo": "_accepted_qty", "hi": "_live_qty"}, chunk=chunk,
+            state.withColumn("_accepted_qty", F.when(F.col("status") == "A", F.col("quantity")).otherwise(0)),
+            "product_id", "request_id", {"lo": "_accepted_qty", "hi": "quantity"}, chunk=chunk,
         )
-        verdict = (
+        verdict = stage(
             sums.filter(F.col("status") == "U")
             .groupBy("request_id")
             .agg(
@@ -64,16 +69,23 @@ def allocate(lines: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
             .select(
                 "request_id",
                 F.when(F.col("fits"), "A").when(F.col("cannot"), "R").otherwise("U").alias("new_status"),
-            )
+            ),
+            "allocation_verdict",
         )
-        state = stage(
+        settled_parts.append(verdict.filter(F.col("new_status") != "U"))
+        if verdict.filter(F.col("new_status") == "U").limit(1).count() == 0:
+            break
+        updated = (
             state.join(verdict, "request_id", "left")
             .withColumn("status", F.coalesce(F.col("new_status"), F.col("status")))
-            .drop("new_status"),
-            "allocation_round",
+            .drop("new_status")
+            .filter(F.col("status") != "R")
         )
-        if state.filter(F.col("status") == "U").limit(1).count() == 0:
-            break
+        open_products = updated.filter(F.col("status") == "U").select("product_id").distinct()
+        state = stage(updated.join(open_products, "product_id", "left_semi"), "allocation_round")
     else:
         raise AllocationDidNotConverge(f"stock allocation still undecided after {max_rounds} rounds")
-    return state.groupBy("request_id").agg(F.bool_and(F.col("status") == "A").alias("accepted"))
+    settled = settled_parts[0]
+    for part in settled_parts[1:]:
+        settled = settled.unionByName(part)
+    return settled.select("request_id", (F.col("new_status") == "A").alias("accepted"))
