@@ -38,13 +38,14 @@ def sequential_ids(
     bucket = F.floor((F.col(order_col) - F.lit(lo)).cast("decimal(38,0)") * F.lit(buckets) / F.lit(span)).cast("bigint")
     keyed = df.withColumn("_bucket", bucket)
     counts = keyed.groupBy("_bucket").agg(F.count("*").alias("_n"))
+    # One row per bucket, at most ceil(rows / rows_per_bucket): an unpartitioned window is cheap here.
     offsets = counts.withColumn(
         "_offset",
         F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("_bucket", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
     if isinstance(start, DataFrame):
         base = start.select(F.col(start.columns[0]).cast("bigint").alias("_base"))
-        offsets = offsets.crossJoin(base)
+        offsets = offsets.crossJoin(F.broadcast(base))  # one row
     else:
         offsets = offsets.withColumn("_base", F.lit(int(start)).cast("bigint"))
     local = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))

@@ -146,7 +146,7 @@ def ranked_search(spark: SparkSession, products: DataFrame, query: str) -> DataF
     df = hits.groupBy("term").agg(F.count("*").alias("df"))
     scored = (
         hits.join(df, "term")
-        .crossJoin(n_docs)
+        .crossJoin(F.broadcast(n_docs))  # one row: the catalog size
         .withColumn("w", F.col("tf") * F.pow(F.log10(F.col("n") / F.col("df")), 2))
         .groupBy("id")
         .agg(F.sum("w").alias("score"))

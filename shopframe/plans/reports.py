@@ -207,7 +207,8 @@ def revenue_report_frame(
         F.sum("line_total").alias("revenue"),
         F.max("paid_at").alias("last_paid_at"),
     )
-    passing = figures.crossJoin(mean_basis).filter(
+    # mean_basis is one row (an ungrouped aggregate), so broadcasting it is bounded.
+    passing = figures.crossJoin(F.broadcast(mean_basis)).filter(
         _at_least_ratio_of_mean(F.col("revenue"), F.col("total"), F.col("n"), ratio)
     )
     top = top_product_frame(scope).select("customer_id", F.col("title").alias("top_product"))
@@ -233,7 +234,7 @@ def revenue_report_cte_frame(
     )
     mean_basis = figures.agg(F.sum("revenue").alias("total"), F.count("revenue").alias("n"))
     passing = (
-        figures.crossJoin(mean_basis)
+        figures.crossJoin(F.broadcast(mean_basis))  # one row
         .filter(_at_least_ratio_of_mean(F.col("revenue"), F.col("total"), F.col("n"), ratio))
         .withColumn("top_product", F.col("best.title"))
     )
