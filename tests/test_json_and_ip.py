@@ -184,3 +184,15 @@ def test_event_addresses_round_trip(spark, folder):
         assert dec[i] == ref.render_ip(ref.pack_ip(text))
         if dec[i] is not None:
             assert ref.pack_ip(dec[i]) == bytes(packed)
+
+
+def test_json_checked_append_is_idempotent(spark, sf001):
+    shop = Shop(spark, sf001)
+    new = json_jobs.json_checked_events(shop.orders, shop.events).cache()
+    max_id = shop.events_raw.agg(F.max("id")).first()[0]
+    ids = [r.id for r in new.select("id").collect()]
+    assert len(ids) == len(set(ids)) and min(ids) > max_id
+    assert new.count() == shop.orders.count() - shop.events.filter("lower(event_type) = 'json_checked'").select(
+        "order_id").distinct().join(shop.orders.select(F.col("id").alias("order_id")), "order_id").count()
+    journal = shop.events.unionByName(new.withColumn("source_ip", F.lit(None).cast("string")))
+    assert json_jobs.json_checked_events(shop.orders, journal).count() == 0

@@ -111,3 +111,10 @@ def test_place_orders_outputs(spark, sf001):
     assert new_stock == stock_after
     assert out["order_events"].count() == len(ids)
     assert out["order_items"].count() == sum(len(baskets[rid]) for rid, ok in accepted.items() if ok)
+
+
+def test_placement_rerun_gives_the_same_receipts(spark, sf0001):
+    shop = _shop(spark, "sf0.001")
+    first = sorted(tuple(r) for r in placement.placement(shop)["receipts"].collect())
+    second = sorted(tuple(r) for r in placement.placement(shop)["receipts"].collect())
+    assert first == second
