@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 # Java regex engine from recursing on long strings.
 _STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_SPACE = r"[ \t\n\r]+"
+_NUMBER_TOKEN = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _SCALAR_SKELETON = r'^(?:"|true|false|null|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)$'
 
 
@@ -100,13 +101,25 @@ def is_object(text: Column) -> Column:
     return is_single_document(text, parsed) & _skeleton(text).startswith("{")
 
 
+def _normalised(text: Column) -> Column:
+    """The skeleton with every number reduced to one digit."""
+    return F.regexp_replace(_skeleton(text), _NUMBER_TOKEN, "0")
+
+
 def is_clean_object(text: Column) -> Column:
-    """The text is one JSON object with no repeated key at any depth."""
+    """The text is one JSON object with no repeated key at any depth.
+
+    Re-printing the parsed value keeps every entry of a clean document and
+    drops nothing else, so the normalised raw text (strings and numbers reduced
+    to one character, white space removed) and the normalised re-print have
+    the same length. A repeated key loses at least one entry and trailing text
+    adds characters, so either makes the raw text longer.
+    """
     parsed = parse(text)
-    return (
-        is_single_document(text, parsed)
-        & _skeleton(text).startswith("{")
-        & ~has_repeated_keys(text, parsed)
+    raw = _normalised(text)
+    return F.coalesce(
+        parsed.isNotNull() & raw.startswith("{") & (F.length(raw) == F.length(_normalised(F.to_json(parsed)))),
+        F.lit(False),
     )
 
 

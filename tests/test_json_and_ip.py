@@ -29,7 +29,10 @@ def test_kind_of_edge_documents(spark):
 
 
 def test_repeated_keys_at_any_depth(spark):
-    docs = ['{"a":1,"b":{"c":1,"c":2}}', '{"a":{"b":1},"c":{"b":1}}', '{"a":1,"a":1}', '[{"x":1},{"x":2}]']
+    docs = ['{"a":1,"b":{"c":1,"c":2}}', '{"a":{"b":1},"c":{"b":1}}', '{"a":1,"a":1}', '[{"x":1},{"x":2}]',
+            '{"a":1} x', '{"a":1}{"b":2}', ' {"a":1}  ', '{"a":[1,2]}]', ' {"a":"x:y","b":"}"} ',
+            '{"a":1.50,"b":1e3,"c":-0,"d":12345678901234567890123}', '{"a":{"b":[{"c":1,"c":1}]}}',
+            '{"b":1,"a":2}', '{"a":"\\u00e9\\"","a2":null}', '{}', '{"a":1', 'null', '"{}"']
     df = spark.createDataFrame([(d,) for d in docs], "t string")
     got = [r.c for r in df.select(js.is_clean_object(F.col("t")).alias("c")).collect()]
     assert got == [ref.Doc(d).clean_object for d in docs]
