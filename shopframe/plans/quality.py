@@ -235,48 +235,60 @@ def _key_expr(col: str, collated: bool) -> Column:
     return text.ci_ai(col) if collated else F.col(col)
 
 
+def _duplicated(keyed: DataFrame, value: str) -> DataFrame:
+    """Groups of ``keyed`` (table, key, <value>, id, shown) holding a value more than once."""
+    group = ["table", "key", value]
+    dup = keyed.groupBy(*group).agg(F.count("*").alias("rows")).filter("rows > 1").drop("rows")
+    held = keyed.join(dup, group, "left_semi")
+    return held.groupBy(*group).agg(
+        F.min_by("shown", "id").alias("key_value"),
+        F.count("*").alias("rows"),
+        F.sort_array(F.collect_list("id")).alias("ids"),
+    ).select("table", "key", "key_value", "rows", "ids")
+
+
 def unique_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values held by more than one row, with the ids holding them.
 
-    Counting first (a partial aggregate) keeps the id lists to the duplicated
-    values only; NULL key parts never collide.
+    Every key of every table becomes rows of a keyed table
+    ``(table, key, value, id, shown)``: text keys compare under the shop
+    collation, other keys by their exact text (two keyed tables, so the large
+    id keys keep hash aggregation). One grouped count per keyed table (a
+    partial aggregate) finds the duplicated values, and only their rows are
+    gathered into id lists. NULL key parts never collide.
     """
-    parts = []
+    plain, folded = [], []
     for table, keys in UNIQUE_KEYS.items():
         df = tables[table]
         for name, cols, collated in keys:
             present = F.lit(True)
             for c in cols:
                 present = present & F.col(c).isNotNull()
-            shown_cols = ["id"] + [c for c in cols if c != "id"]
-            keyed = df.filter(present).select(
-                *shown_cols, *[_key_expr(c, collated).alias(f"_k{i}") for i, c in enumerate(cols)]
-            )
-            kcols = [f"_k{i}" for i in range(len(cols))]
-            dup = keyed.groupBy(*kcols).agg(F.count("*").alias("rows")).filter("rows > 1")
             shown = F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
-            held = keyed.join(dup, kcols, "left_semi").withColumn("_shown", shown)
-            parts.append(
-                held.groupBy(*kcols).agg(
-                    F.min_by("_shown", "id").alias("key_value"),
-                    F.count("*").alias("rows"),
-                    F.sort_array(F.collect_list("id")).alias("ids"),
-                ).select(F.lit(SOURCE[table]).alias("table"), F.lit(name).alias("key"), "key_value", "rows", "ids")
+            value = text.ci_ai(cols[0]) if collated else shown
+            rows = df.filter(present).select(
+                F.lit(SOURCE[table]).alias("table"), F.lit(name).alias("key"), value.alias("value"),
+                F.col("id"), shown.alias("shown"),
             )
-    return _union(parts)
+            (folded if collated else plain).append(rows)
+    return _duplicated(_union(plain), "value").unionByName(_duplicated(_union(folded), "value"))
 
 
 def foreign_key_report(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = []
-    for child, column, parent in FOREIGN_KEYS:
-        parent_ids = tables[parent].select(F.col("id").alias(column)).distinct()
-        orphans = tables[child].filter(F.col(column).isNotNull()).join(parent_ids, column, "left_anti")
-        part = orphans.select(
+    """Orphans of every foreign key, found with one anti-join over all references."""
+    refs = _union([
+        tables[child].filter(F.col(column).isNotNull()).select(
             F.lit(SOURCE[child]).alias("table"), "id", F.lit(f"foreign_key:{column}").alias("rule"),
-            F.col(column).alias("missing_value"),
+            F.col(column).alias("missing_value"), F.lit(parent).alias("parent"),
         )
-        parts.append(part.distinct() if child == "order_events" else part)
-    return _union(parts)
+        for child, column, parent in FOREIGN_KEYS
+    ])
+    parents = _union([
+        tables[parent].select(F.lit(parent).alias("parent"), F.col("id").alias("missing_value"))
+        for parent in sorted({p for _, _, p in FOREIGN_KEYS})
+    ]).distinct()
+    orphans = refs.join(parents, ["parent", "missing_value"], "left_anti")
+    return orphans.select("table", "id", "rule", "missing_value").distinct()
 
 
 def row_rules() -> dict[str, Rules]:
