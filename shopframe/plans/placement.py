@@ -22,6 +22,7 @@ from shopframe.functions import json as js
 from shopframe.functions.money import loyalty_points
 from shopframe.operators.allocation import allocate
 from shopframe.operators.ids import sequential_ids
+from shopframe.operators.prefix import exclusive_running_sums
 from shopframe.plans.orders import order_number
 from shopframe.sources.sinks import publish, read_published, stage
 from shopframe.operators.tables import SHOP_DEFAULTS, with_defaults
@@ -248,12 +249,23 @@ def placement(shop: Shop, as_of: dt.datetime = PLACED_AS_OF) -> dict[str, DataFr
         RAW_SCHEMAS["store_orders"], SHOP_DEFAULTS["store_orders"], as_of,
     )
     max_line = shop.items.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
-    new_lines = sequential_ids(
+    # Line ids follow order id, then product id: each order's first id comes from a running
+    # sum of the line counts of earlier orders (chunked, so no single task sums them all);
+    # within an order the lines are ranked by product, and they all came from one basket.
+    lines_before = exclusive_running_sums(
+        numbered.select("order_id", "items_count").withColumn("_all", F.lit(0)),
+        "_all", "order_id", {"_before": "items_count"},
+    ).select("order_id", "_before")
+    new_lines = (
         lines.join(numbered.select("request_id", "order_id"), "request_id")
-        .withColumn("_seq", F.col("order_id") * F.lit(1 << 20) + F.dense_rank().over(
-            Window.partitionBy("order_id").orderBy("product_id"))),
-        "_seq", "id", max_line,
-    ).select("id", "order_id", "product_id", "quantity", F.col("price").alias("unit_price"))
+        .join(lines_before, "order_id")
+        .crossJoin(F.broadcast(max_line.select(F.col("m").cast("bigint").alias("_base"))))  # one row
+        .withColumn("id", (
+            F.col("_base") + F.col("_before")
+            + F.row_number().over(Window.partitionBy("order_id").orderBy("product_id"))
+        ).cast("bigint"))
+        .select("id", "order_id", "product_id", "quantity", F.col("price").alias("unit_price"))
+    )
     new_lines = with_defaults(new_lines, RAW_SCHEMAS["store_order_items"], SHOP_DEFAULTS["store_order_items"], as_of)
     demand = new_lines.groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
     new_products = products.join(demand.withColumnRenamed("product_id", "id"), "id", "left").withColumn(

@@ -157,6 +157,18 @@ def test_sequential_ids_across_buckets(spark):
     assert got == {k: 101 + i for i, k in enumerate(sorted(got))}
 
 
+def test_sequential_ids_clustered_and_composite_keys(spark):
+    # Most keys are packed near zero and one is far away, so equal-width ranges would
+    # put nearly every row into one range; ids must still follow the full key order.
+    rows = [(o, p) for o in [3, 1, 2, 10**15] for p in [9, -4, 0, 7]] + [(5, 1)]
+    df = spark.createDataFrame(rows, "o long, p long").repartition(3)
+    start = spark.createDataFrame([(40,)], "m long")
+    numbered = sequential_ids(df, ["o", "p"], "id", start, rows_per_bucket=3)
+    got = {(r.o, r.p): r.id for r in numbered.collect()}
+    assert got == {k: 41 + i for i, k in enumerate(sorted(rows))}
+    assert sequential_ids(df.limit(0), "o", "id").count() == 0
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_delete_and_rekey_policies(spark, folder):
     shop = _shop(spark, folder)

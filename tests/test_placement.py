@@ -111,6 +111,16 @@ def test_place_orders_outputs(spark, sf001):
     assert new_stock == stock_after
     assert out["order_events"].count() == len(ids)
     assert out["order_items"].count() == sum(len(baskets[rid]) for rid, ok in accepted.items() if ok)
+    # Ids continue above the current maxima in the order serial inserts would take them.
+    assert ids == list(range(max_order + 1, max_order + 1 + len(ids)))
+    by_order = {receipts[rid].order_id: rid for rid in receipts if receipts[rid].order_id is not None}
+    max_line = max(r.id for r in shop.items.select("id").collect())
+    want_lines = [(o, p, baskets[by_order[o]][p]) for o in sorted(by_order) for p in sorted(baskets[by_order[o]])]
+    got_lines = sorted((r.id, r.order_id, r.product_id, r.quantity) for r in out["order_items"].collect())
+    assert got_lines == [(max_line + 1 + i, *line) for i, line in enumerate(want_lines)]
+    max_event = max(r.id for r in shop.events_raw.select("id").collect())
+    got_events = sorted((r.id, r.order_id) for r in out["order_events"].collect())
+    assert got_events == [(max_event + 1 + i, o) for i, o in enumerate(sorted(by_order))]
 
 
 def test_placement_rerun_gives_the_same_receipts(spark, sf0001):
