@@ -25,7 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopframe.operators.prefix import chunk_column, exclusive_running_sums
+from shopframe.operators.ids import sequential_ids
+from shopframe.operators.prefix import ROWS_PER_CHUNK, chunk_column, exclusive_running_sums
 from shopframe.session import shared_dir
 from shopframe.sources.sinks import stage
 
@@ -36,10 +37,18 @@ class AllocationDidNotConverge(RuntimeError):
     """Raised instead of returning a partial allocation."""
 
 
-def allocate(lines: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _largest_chunk(df: DataFrame, chunk) -> int:
+    return df.groupBy(chunk.alias("_chunk")).count().agg(F.max("count")).first()[0] or 0
+
+
+def allocate(
+    lines: DataFrame, max_rounds: int = MAX_ROUNDS, rows_per_chunk: int = ROWS_PER_CHUNK,
+) -> DataFrame:
     """Decide every request of ``lines`` (request_id, product_id, quantity, stock).
 
-    Returns one row per request: request_id, accepted.
+    Returns one row per request: request_id, accepted. Running sums are cut into
+    ranges of about ``rows_per_chunk`` requests, so a hot product is summed by
+    many tasks.
 
     The working set shrinks every round: lines of rejected requests never
     count again, and a product whose requests are all settled can no longer
@@ -52,7 +61,13 @@ def allocate(lines: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         lines.select("request_id", "product_id", "quantity", "stock").withColumn("status", F.lit("U")),
         "allocation_round",
     )
-    chunk = chunk_column(state, "request_id")
+    chunk = chunk_column(state, "request_id", rows_per_chunk)
+    if _largest_chunk(state, chunk) > 2 * rows_per_chunk:
+        # Request ids are clustered, so equal-width id ranges are uneven: cut the
+        # ranges on each request's dense position in request order instead.
+        positions = sequential_ids(state.select("request_id").distinct(), "request_id", "_position")
+        state = stage(state.join(positions, "request_id"), "allocation_round")
+        chunk = chunk_column(state, "_position", rows_per_chunk)
     settled_parts = []
     for _ in range(max_rounds):
         sums = exclusive_running_sums(

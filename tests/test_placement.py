@@ -83,6 +83,28 @@ def test_allocation_under_contention(spark):
     assert got == {1: True, 2: False, 3: True, 4: False, 5: True}
 
 
+def test_allocation_with_clustered_request_ids_and_small_chunks(spark):
+    # Twenty requests with ids packed near zero plus three far away, over two products:
+    # with tiny chunks the running sums span many chunks and must still match serial placement.
+    stock = {7: 9, 8: 4}
+    ids = list(range(1, 21)) + [10**15, 10**15 + 5, 10**15 + 9]
+    rows = []
+    for i, rid in enumerate(ids):
+        rows.append((rid, 7, 1 + i % 3, stock[7]))
+        if i % 2:
+            rows.append((rid, 8, 1 + i % 2, stock[8]))
+    left, want = dict(stock), {}
+    for rid in sorted(ids):
+        basket = {p: q for r, p, q, _ in rows if r == rid}
+        want[rid] = all(q <= left[p] for p, q in basket.items())
+        if want[rid]:
+            for p, q in basket.items():
+                left[p] -= q
+    lines = spark.createDataFrame(rows, "request_id long, product_id long, quantity long, stock long")
+    got = {r.request_id: r.accepted for r in allocate(lines, rows_per_chunk=2).collect()}
+    assert got == want
+
+
 def test_place_orders_outputs(spark, sf001):
     shop = _shop(spark, "sf0.01")
     reasons, baskets, accepted, stock_after = _model(shop)
