@@ -46,3 +46,24 @@ def test_top_line_is_limited_before_the_shuffle(spark, sf0001):
 def test_keyset_page_is_a_top_k(spark, sf0001):
     plan = _plan(catalog.price_keyset_page(spark, sf0001), "simple")
     assert "TakeOrderedAndProject" in plan
+
+
+def test_sequential_ids_range_partition_and_broadcast_offsets(spark, monkeypatch):
+    from shopframe.operators import ids
+
+    staged = {}
+    real_stage = ids.stage
+
+    def keep(df, name):
+        staged[name] = df
+        return real_stage(df, name)
+
+    monkeypatch.setattr(ids, "stage", keep)
+    df = spark.range(40).withColumnRenamed("id", "k")
+    out = ids.sequential_ids(df, "k", "id", rows_per_bucket=10)
+    assert "rangepartitioning(k" in _plan(staged["sequential_ids"], "simple")
+    plan = _plan(out, "simple")
+    assert "BroadcastHashJoin" in plan
+    # The only window runs over the per-partition counts, inside the broadcast side.
+    assert plan.count("Window [") == 1 and plan.index("BroadcastExchange") < plan.index("Window [")
+    assert sorted((r.k, r.id) for r in out.collect()) == [(k, k + 1) for k in range(40)]
