@@ -138,7 +138,7 @@ def ranked_search(spark: SparkSession, products: DataFrame, query: str) -> DataF
     )
     hits = (
         _with_doc(products).select("id", F.explode(search_text.tokens(_search_text())).alias("term"))
-        .join(F.broadcast(terms), "term", "left_semi")
+        .join(F.broadcast(terms), "term", "left_semi")  # the distinct terms of one query string
         .groupBy("term", "id")
         .agg(F.count("*").alias("tf"))
     )
