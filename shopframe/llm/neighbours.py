@@ -30,7 +30,7 @@ PIECE_ROWS, QUERIES_PER_TASK = 4000, 4000
 #: A vector is kept in every list at most this much farther than its nearest, up to REPLICAS lists.
 BORDER_RATIO, REPLICAS = 1.03, 3
 #: A query reads every list that the walk finds within this ratio of the nearest.
-QUERY_RATIO = 1.35
+QUERY_RATIO = 1.1
 LINKS, STEPS, QUERY_STEPS = 16, 16, 128
 
 
