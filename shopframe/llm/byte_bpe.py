@@ -17,7 +17,7 @@ import heapq
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,8 @@ from shopframe.llm.tables import map_batches, read
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Code points that are split at once; a longer text is split alone.
-CHARS_AT_ONCE = 2_000_000
-CACHED_PIECES = 400_000
+CHARS_AT_ONCE = 500_000
+CACHED_PIECES = 200_000
 #: Bytes up to which pieces merge together in arrays; a longer one merges alone, by a heap.
 SHORT_PIECE = 64
 
@@ -144,10 +144,15 @@ class Vocabulary:
         self.offsets = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.cache: dict[str, bytes] = {}
-        splits = [(ranks[t[:i]], ranks[t[i:]], r) for ranks in [self.ranks] for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+
+    @cached_property
+    def table(self) -> PairTable:
+        """Every pair of tokens that together are a token; only the encoder needs it."""
+        ranks = self.ranks
+        splits = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         left, right, joined = (np.array(x, np.int64) for x in zip(*splits, strict=True))
-        first = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
-        self.table = PairTable(left, right, joined, np.arange(len(tokens)), first)
+        first = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        return PairTable(left, right, joined, np.arange(len(self.lengths)), first)
 
     def learn(self, pieces: list[str]) -> None:
         """Put the ids of ``pieces`` into the cache."""
