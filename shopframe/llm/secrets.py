@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.llm.tables import map_batches, read
+from shopframe.llm.tables import bound_batches, map_batches, read
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -181,6 +181,7 @@ def redacted(text: str) -> str:
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
     """All rows and columns of ``documents``, without the secrets in ``text``; ``n_chars``, if there, follows."""
+    bound_batches(documents.sparkSession)
     at = documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
