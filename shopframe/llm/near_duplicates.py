@@ -6,8 +6,9 @@
    compared with the bucket's smallest node first, so a bucket of n copies gives n - 1 pairs.
 3. The signatures estimate a pair's similarity from their equal 4-bit lanes, corrected for lanes that
    collide by chance. Pairs far below the limit go; all others are confirmed on the full sets.
-4. Links join into components. Pairs of a bucket that still lie in different components are then
-   compared too, so no link between two components is missed; pairs within one add nothing.
+4. Links join into components. Nodes of a bucket that still lie in different components are then
+   compared too, so no link between two components is missed; pairs within one add nothing. Where one
+   component has many members in the bucket, the others are compared with it part by part.
 
 A pair at the similarity limit of 0.8 shares no band with a probability of 5e-8. Sets are told apart by
 a 64-bit hash, so n different sets hold about n^2 / 2^65 pairs taken for equal.
@@ -37,6 +38,8 @@ _LANES = 64 // LANE_BITS  # of one long
 ESTIMATE_MARGIN = 20
 #: Partners of one node that are confirmed by one task.
 PARTNERS_PER_TASK = 500
+#: Members of one component in a bucket from which on others ask the component, not each member.
+CROWD = 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -125,16 +128,9 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, words: int, min_percent: int) -> DataFrame:
-    """The (hub, node) rows of ``pairs`` whose full sets are similar enough.
-
-    Each wanted text is read once and sent as its shingle set. A hub's set meets its partners' sets in
-    tasks of bounded size, one partner at a time.
-    """
-    parts = F.ceil(F.count("*") / PARTNERS_PER_TASK)
-    hubs = stage(pairs.groupBy("hub").agg(parts.alias("parts")), "similarity_hubs")
-    wanted = hubs.select(F.col("hub").alias("node")).union(pairs.select("node")).distinct()
-    keys = stage(wanted.join(nodes.select("node", "key"), "node").select("key"), "similarity_keys")
+def _shingle_sets(wanted: DataFrame, documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """(node, shingles) of the ``wanted`` nodes, from one text of each."""
+    keys = stage(wanted.distinct().join(nodes.select("node", "key"), "node").select("key"), "similarity_keys")
     texts = documents.withColumn("key", _row_key()).join(keys, "key").select(F.col("text").cast("binary").alias("text"))
 
     def to_set(batch: pa.RecordBatch) -> dict:
@@ -142,7 +138,62 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, words:
         return {"node": [_node(x) for x in sets], "shingles": [x.tobytes() for x in sets]}
 
     # Rows that repeat an id and text give the same set again; one of them is enough.
-    sets = stage(map_batches(texts, to_set, "node bigint, shingles binary").dropDuplicates(["node"]), "similarity_sets")
+    return stage(map_batches(texts, to_set, "node bigint, shingles binary").dropDuplicates(["node"]), "similarity_sets")
+
+
+def _links_to_groups(groups: DataFrame, asked: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """(hub, node): for each asking node one similar enough member of the group it asks, per part, if there is any.
+
+    ``groups`` has group and node, ``asked`` group and node. A group is split into parts of bounded size.
+    A task holds the sets of one part, indexed by shingle, and the askers pass by one at a time; pairs are
+    counted in place and never become rows.
+    """
+    sizes = stage(groups.groupBy("group").agg(F.ceil(F.count("*") / PARTNERS_PER_TASK).alias("parts")), "group_sizes")
+    members = groups.join(sizes, "group").select("group", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node", F.lit(0).alias("role"))
+    askers = asked.join(sizes, "group").select("group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", F.lit(1).alias("role"))
+    dealt = (
+        members.union(askers).join(sets, "node").select("group", "part", "role", "node", "shingles")
+        .repartition("group", "part").sortWithinPartitions("group", "part", "role")
+    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, held, index = None, [], None
+        for batch in batches:
+            found: list[tuple[int, int]] = []
+            for group, part, role, node, shingles in zip(*(batch.column(n) for n in ("group", "part", "role", "node", "shingles")), strict=True):
+                if at != (place := (group.as_py(), part.as_py())):
+                    at, held, index = place, [], None
+                own = np.frombuffer(shingles.as_buffer(), np.uint64)
+                if role.as_py() == 0:
+                    held.append((node.as_py(), own.copy()))
+                    continue
+                if not held:
+                    continue
+                if index is None:
+                    sizes = np.array([len(x) for _, x in held])
+                    every = np.concatenate([x for _, x in held])
+                    order = np.argsort(every, kind="stable")
+                    index = every[order], np.repeat(np.arange(len(held)), sizes)[order], sizes
+                every, owners, sizes = index
+                first, last = np.searchsorted(every, own, "left"), np.searchsorted(every, own, "right")
+                lengths = last - first
+                places = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+                common = np.bincount(owners[places], minlength=len(held))
+                linked = 100 * common >= min_percent * (sizes + len(own) - common)
+                if linked.any():
+                    found.append((held[int(linked.argmax())][0], node.as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["hub", "node"])
+
+    return dealt.mapInArrow(search, "hub bigint, node bigint")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The (hub, node) rows of ``pairs`` whose full sets are similar enough.
+
+    A hub's set meets its partners' sets in tasks of bounded size, one partner at a time.
+    """
+    parts = F.ceil(F.count("*") / PARTNERS_PER_TASK)
+    hubs = stage(pairs.groupBy("hub").agg(parts.alias("parts")), "similarity_hubs")
     first = hubs.select("hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("hub").alias("node"), F.lit(0).alias("role"))
     others = pairs.join(hubs, "hub").select("hub", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node", F.lit(1).alias("role"))
     dealt = (
@@ -183,23 +234,35 @@ def _links(documents: DataFrame, sets: DataFrame, words: int, min_percent: int)
         members.filter("node != hub").select("hub", "node").distinct()
         .join(lanes, "node").join(lanes.select(F.col("node").alias("hub"), F.col("lanes").alias("hub_lanes")), "hub")
         .filter(_estimate(F.col("lanes"), F.col("hub_lanes")) >= least).select("hub", "node"), "hub_pairs")
-    links = stage(_confirmed(tried, documents, nodes, words, min_percent), "hub_links")
+    both_ends = lambda pairs: pairs.select(F.col("hub").alias("node")).union(pairs.select("node"))
+    links = stage(_confirmed(tried, _shingle_sets(both_ends(tried), documents, nodes, words), min_percent), "hub_links")
 
-    # What is left: pairs of a bucket in different components, of which one is not in the bucket's largest.
+    # What is left: pairs of a bucket that lie in different components.
     parts = connected_components(links)
-    placed = stage(members.join(parts, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component")), "placed_members")
-    largest = stage(
-        placed.groupBy("band", "component").count().groupBy("band")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("parts")).filter("parts > 1").select("band", "largest"), "open_buckets")
-    open_ = stage(placed.join(largest, "band").join(lanes, "node"), "open_members")
-    a, b = open_.filter("component != largest").alias("a"), open_.alias("b")
-    across = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component"))
-                    & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node")))
+    placed = members.join(parts, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    placed = stage(placed, "placed_members")
+    shares = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    open_buckets = shares.groupBy("band").agg(F.count("*").alias("parts")).filter("parts > 1").select("band")
+    shares = stage(shares.join(open_buckets, "band"), "open_shares")
+    open_ = stage(placed.join(shares, ["band", "component"]), "open_members")
+
+    # A node that meets many members of a component asks the whole component at once; the smaller side asks.
+    crowds = shares.filter(F.col("n") >= CROWD).select("band", F.col("component").alias("group"), F.col("n").alias("others"))
+    smaller = (F.col("n") < F.col("others")) | ((F.col("n") == F.col("others")) & (F.col("component") < F.col("group")))
+    asked = stage(open_.join(crowds, "band").filter((F.col("component") != F.col("group")) & smaller).select("group", "node").distinct(), "asked_groups")
+    groups = stage(parts.select(F.col("component").alias("group"), "node").join(asked.select("group").distinct(), "group"), "crowded_groups")
+
+    # Few against few: single pairs.
+    few = open_.filter(F.col("n") < CROWD).join(lanes, "node")
+    a, b = few.alias("a"), few.alias("b")
+    across = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
                     & (_estimate(F.col("a.lanes"), F.col("b.lanes")) >= least))
-    fresh = stage(
-        across.select(F.least("a.node", "b.node").alias("hub"), F.greatest("a.node", "b.node").alias("node")).distinct()
-        .join(tried, ["hub", "node"], "left_anti"), "open_pairs")
-    return connected_components(links.union(_confirmed(fresh, documents, nodes, words, min_percent)))
+    pairs = across.select(F.col("a.node").alias("hub"), F.col("b.node").alias("node")).distinct().join(tried, ["hub", "node"], "left_anti")
+    pairs = stage(pairs, "open_pairs")
+
+    sets = _shingle_sets(both_ends(pairs).union(asked.select("node")).union(groups.select("node")), documents, nodes, words)
+    return connected_components(
+        links.union(_confirmed(pairs, sets, min_percent)).union(_links_to_groups(groups, asked, sets, min_percent)))
 
 
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
