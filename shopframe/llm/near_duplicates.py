@@ -253,11 +253,12 @@ def _links(documents: DataFrame, sets: DataFrame, words: int, min_percent: int)
     groups = stage(parts.select(F.col("component").alias("group"), "node").join(asked.select("group").distinct(), "group"), "crowded_groups")
 
     # Few against few: single pairs.
-    few = open_.filter(F.col("n") < CROWD).join(lanes, "node")
+    few = open_.filter(F.col("n") < CROWD).join(nodes.select("node", "lanes", "bands"), "node")
     a, b = few.alias("a"), few.alias("b")
     across = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
-                    & (_estimate(F.col("a.lanes"), F.col("b.lanes")) >= least))
-    pairs = across.select(F.col("a.node").alias("hub"), F.col("b.node").alias("node")).distinct().join(tried, ["hub", "node"], "left_anti")
+                    & (_estimate(F.col("a.lanes"), F.col("b.lanes")) >= least)
+                    & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.band")))  # once, in the first band they share
+    pairs = across.select(F.col("a.node").alias("hub"), F.col("b.node").alias("node")).join(tried, ["hub", "node"], "left_anti")
     pairs = stage(pairs, "open_pairs")
 
     sets = _shingle_sets(both_ends(pairs).union(asked.select("node")).union(groups.select("node")), documents, nodes, words)
