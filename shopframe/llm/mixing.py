@@ -115,11 +115,11 @@ def mixture(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epoc
 
 
 def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: float = MAX_EPOCHS) -> DataFrame:
-    """The mixed corpus itself: the rows of ``documents``, each as often as the mix takes it."""
+    """The mixed corpus itself: the rows of ``documents``, each as often as the mix takes it; never those without words."""
     text = F.col("text")
     sized = documents.select("source", word_count(text).alias("size"), document_slot(F.col("doc_id"), text).alias("slot"))
     plan = mixing_plan(stage(sized, "mixing_sizes"), weights, max_epochs)
-    rows = documents.select(F.struct("*").alias("row"), document_slot(F.col("doc_id"), text).alias("slot"))
+    rows = documents.filter(text.rlike(WORD)).select(F.struct("*").alias("row"), document_slot(F.col("doc_id"), text).alias("slot"))
     joined = rows.join(plan, F.col("row.source").eqNullSafe(plan["source"])).withColumn("n", copies_taken(F.col("slot")))
     return joined.filter("n > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "n"))).select("row.*")
 
