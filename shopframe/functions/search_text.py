@@ -40,10 +40,8 @@ def _accent_table(ranges: Iterable[tuple[int, int]]) -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-# Latin-1 Supplement through Latin Extended-B, Greek, Cyrillic, Latin Extended Additional, Greek Extended.
-_ACCENTED, _BASE = _accent_table(
-    [(0x00C0, 0x024F), (0x0370, 0x03FF), (0x0400, 0x04FF), (0x1E00, 0x1EFF), (0x1F00, 0x1FFF)]
-)
+# Every letter that canonically decomposes into a base letter and accents, in any script.
+_ACCENTED, _BASE = _accent_table([(0x00C0, 0xD7FF), (0xE000, 0x10FFFF)])
 
 
 def fold(text: Column) -> Column:

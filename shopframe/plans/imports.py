@@ -38,10 +38,10 @@ def import_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         tf.target_table(F.col("file_name")).alias("target_table"), "email", "city"
     )
     raw.write.partitionBy("target_table").parquet(f"{base}/loaded")
-    loaded = spark.read.parquet(f"{base}/loaded")
+    loaded = spark.read.schema(raw.schema).parquet(f"{base}/loaded")
     cleaned = update_where(loaded, F.lit(True), {"city": tf.clean_city(F.col("city"))})
     cleaned.write.partitionBy("target_table").parquet(f"{base}/cleaned")
-    return spark.read.parquet(f"{base}/cleaned").select("target_table", "email", "city")
+    return spark.read.schema(raw.schema).parquet(f"{base}/cleaned").select("target_table", "email", "city")
 
 
 def imported_users(lines: DataFrame) -> DataFrame:

@@ -21,21 +21,24 @@ ORDER_KEYS = (("customer_id", "created_at"), ("status", "created_at"), ("payment
 LINE_KEYS = (("order_id",), ("product_id",))
 EVENT_KEYS = (("order_id", "created_at"), ("event_type",))
 
-FILES_PER_LAYOUT = 8
 
+def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows range-partitioned on ``keys`` and sorted within each file.
 
-def clustered(df: DataFrame, keys: Sequence[str], files: int = FILES_PER_LAYOUT) -> DataFrame:
-    """Rows range-partitioned on ``keys`` and sorted within each file."""
-    return df.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
+    The id ends every key, so rows that share a frequent key spread over several files. Spark sizes the
+    partitions by the data.
+    """
+    keys = [*keys, "id"]
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def write_indexed(df: DataFrame, path: str, key_sets: Sequence[Sequence[str]], files: int = FILES_PER_LAYOUT) -> str:
+def write_indexed(df: DataFrame, path: str, key_sets: Sequence[Sequence[str]]) -> str:
     """Write ``df`` clustered on its first key set, and one sorted projection per other key set."""
     main, *secondary = key_sets
-    clustered(df, main, files).write.parquet(f"{path}/main")
+    clustered(df, main).write.parquet(f"{path}/main")
     for keys in secondary:
         name = "_".join(keys)
-        clustered(df.select(*keys, "id"), keys, files).write.parquet(f"{path}/by_{name}")
+        clustered(df.select(*keys, "id"), keys).write.parquet(f"{path}/by_{name}")
     return f"{path}/main"
 
 

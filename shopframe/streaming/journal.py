@@ -28,14 +28,17 @@ EVENTS = "store_order_events"
 ACCEPTED_TYPES = ("paid", "access_granted")
 
 
-def event_feed(spark: SparkSession, folder: str, glob: str = f"{EVENTS}.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The event files of ``folder`` matching ``glob`` as a stream, with the declared schema."""
+def event_feed(spark: SparkSession, folder: str, glob: str = f"{EVENTS}.parque[t]", files_per_batch: int = 1) -> DataFrame:
+    """The event table of ``folder`` as a stream, with the declared schema.
+
+    The pattern ``glob`` matches one table file, or a folder whose part files are all read. It has to be
+    a pattern: a stream takes a plain path for a folder.
+    """
     configure(spark)
     return (
         spark.readStream.schema(RAW_SCHEMAS[EVENTS])
-        .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{glob}")
     )
 
 
