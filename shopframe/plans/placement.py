@@ -53,7 +53,7 @@ def _integer(value: str, kind: str, text: str) -> Column:
     v, k, t = F.col(value), F.col(kind), F.col(text)
     return (
         F.when(k.isin(*_INTEGER_KINDS) | k.rlike(r"^DECIMAL\(\d+,0\)$"), F.try_variant_get(v, "$", "bigint"))
-        .when((k == "STRING") & t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+        .when((k == "STRING") & t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
     )
 
 
@@ -61,9 +61,9 @@ def _quantity(value: str, kind: str, text: str) -> Column:
     """A JSON number rounded half away from zero, or a digit string; NULL if negative, too large or another type."""
     v, k, t = F.col(value), F.col(kind), F.col(text)
     number = (
-        F.when(k.isin(*_INTEGER_KINDS) | k.startswith("DECIMAL"), F.round(F.try_variant_get(v, "$", "decimal(38,6)"), 0))
+        F.when(k.isin(*_INTEGER_KINDS) | k.startswith("DECIMAL"), F.round(F.try_variant_get(v, "$", "decimal(38,33)"), 0))
         .when(k.isin("DOUBLE", "FLOAT"), F.round(F.try_variant_get(v, "$", "double"), 0).try_cast("decimal(38,0)"))
-        .when((k == "STRING") & t.rlike(r"^[0-9]+$"), t.try_cast("decimal(38,0)"))
+        .when((k == "STRING") & t.rlike(r"^[0-9]+\z"), t.try_cast("decimal(38,0)"))
     )
     return F.when((number >= 0) & (number <= MAX_LINE_QUANTITY), number.cast("int"))
 
