@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 _STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_SPACE = r"[ \t\n\r]+"
 _NUMBER_TOKEN = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_SCALAR_SKELETON = r'^(?:"|true|false|null|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)$'
+# One scalar with its surrounding white space, after string literals were reduced to one quote.
+_SCALAR = r'^[ \t\n\r]*(?:"|true|false|null|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)[ \t\n\r]*\z'
+# What precedes a number outside strings, then the number.
+_BEFORE_NUMBER = r'\G((?:[^"0-9\-]++|' + _STRING_TOKEN + r")*+)(-?[0-9][0-9.eE+\-]*+)"
 
 
 def parse(text: Column) -> Column:
@@ -27,9 +30,22 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def parse_as_written(text: Column) -> Column:
+    """The document as Variant with every number kept as a string of its own characters.
+
+    Parsing drops a number's trailing zeros and exponent form; ``text_at`` reads its spelling from here.
+    """
+    return F.try_parse_json(F.regexp_replace(text, _BEFORE_NUMBER, '$1"$2"'))
+
+
+def _without_strings(text: Column) -> Column:
+    """The text with every string literal reduced to one quote."""
+    return F.regexp_replace(text, _STRING_TOKEN, '"')
+
+
 def _skeleton(text: Column) -> Column:
     """The text with every string literal reduced to one quote and JSON white space removed."""
-    return F.regexp_replace(F.regexp_replace(text, _STRING_TOKEN, '"'), _JSON_SPACE, "")
+    return F.regexp_replace(_without_strings(text), _JSON_SPACE, "")
 
 
 def _count_char(text: Column, ch: str) -> Column:
@@ -58,8 +74,8 @@ def is_single_document(text: Column, parsed: Column | None = None) -> Column:
     """
     parsed = parse(text) if parsed is None else parsed
     skel = _skeleton(text)
-    container = skel.rlike(r"^[\[{].*[\]}]$") & _brackets_close_at_end(skel)
-    return F.coalesce(parsed.isNotNull() & (skel.rlike(_SCALAR_SKELETON) | container), F.lit(False))
+    container = skel.rlike(r"(?s)^[\[{].*[\]}]\z") & _brackets_close_at_end(skel)
+    return F.coalesce(parsed.isNotNull() & (_without_strings(text).rlike(_SCALAR) | container), F.lit(False))
 
 
 def has_repeated_keys(text: Column, parsed: Column | None = None) -> Column:
@@ -140,14 +156,19 @@ def value_at(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "variant")
 
 
-def text_at(doc: Column, path: str) -> Column:
+def text_at(doc: Column, as_written: Column, path: str) -> Column:
     """The JSON value at ``path`` as text.
 
-    Strings unquoted, numbers and booleans as JSON text, JSON null as 'null',
-    arrays and objects as compact JSON; a missing path gives NULL.
+    Strings unquoted, numbers as written, booleans as JSON text, JSON null as
+    'null', arrays and objects as compact JSON; a missing path gives NULL.
+    ``as_written`` is ``parse_as_written`` of the text that ``doc`` was parsed from.
     """
     value = value_at(doc, path)
-    return F.when(F.is_variant_null(value), F.lit("null")).otherwise(F.try_variant_get(doc, path, "string"))
+    return (
+        F.when(F.is_variant_null(value), F.lit("null"))
+        .when(F.schema_of_variant(value).rlike("^(ARRAY|OBJECT)"), F.try_variant_get(doc, path, "string"))
+        .when(value.isNotNull(), F.try_variant_get(as_written, path, "string"))
+    )
 
 
 def json_at(doc: Column, path: str) -> Column:

@@ -77,29 +77,31 @@ def offset_page(products: DataFrame, offset: int, size: int) -> DataFrame:
 
 def _with_doc(products: DataFrame) -> DataFrame:
     """Parse and check ``attributes`` once per row; later expressions reference the result."""
-    return products.withColumn("_doc", js.object_document(F.col("attributes")))
+    return products.withColumns({
+        "_doc": js.object_document(F.col("attributes")), "_written": js.parse_as_written(F.col("attributes")),
+    })
 
 
 def color_column(products: DataFrame) -> DataFrame:
-    return _with_doc(products).select("id", js.text_at(F.col("_doc"), "$.color").alias("color"))
+    return _with_doc(products).select("id", js.text_at(F.col("_doc"), F.col("_written"), "$.color").alias("color"))
 
 
-def search_properties_expr(doc):
+def search_properties_expr(doc: Column, as_written: Column) -> Column:
     """Generated search text from a parsed attributes column; NULL when attributes is not an object."""
-    texts = [js.text_at(doc, p) for p in SEARCH_PROPERTY_PATHS]
+    texts = [js.text_at(doc, as_written, p) for p in SEARCH_PROPERTY_PATHS]
     return F.when(doc.isNotNull(), F.concat_ws(" ", *texts))
 
 
 def search_properties(products: DataFrame) -> DataFrame:
-    return _with_doc(products).select("id", search_properties_expr(F.col("_doc")).alias("search_properties"))
+    return _with_doc(products).select("id", search_properties_expr(F.col("_doc"), F.col("_written")).alias("search_properties"))
 
 
 def json_fields(products: DataFrame) -> DataFrame:
-    doc = F.col("_doc")
+    doc, written = F.col("_doc"), F.col("_written")
     return _with_doc(products).select(
         "id", "sku", "title",
-        js.text_at(doc, "$.color").alias("indexed_color"),
-        js.text_at(doc, "$.dimensions.width_mm").alias("width_mm"),
+        js.text_at(doc, written, "$.color").alias("indexed_color"),
+        js.text_at(doc, written, "$.dimensions.width_mm").alias("width_mm"),
         js.json_at(doc, "$.features").alias("features"),
     )
 
@@ -112,7 +114,7 @@ def with_feature(products: DataFrame, feature: str = "mechanical") -> DataFrame:
 
 
 def _search_text() -> Column:
-    return F.concat_ws(" ", F.col("title"), F.col("description"), search_properties_expr(F.col("_doc")))
+    return F.concat_ws(" ", F.col("title"), F.col("description"), search_properties_expr(F.col("_doc"), F.col("_written")))
 
 
 def postings(products: DataFrame) -> DataFrame:

@@ -14,27 +14,28 @@ from shopframe.sources.tables import Shop
 USERS_TABLE = "load_data_users"
 
 
-def load_users_files(spark: SparkSession, paths: str | list[str], table: str = USERS_TABLE) -> DataFrame:
-    """Load the lines of files named ``<table>.*`` as (email, city) and replace that table.
+def load_users(lines: DataFrame, table: str = USERS_TABLE) -> DataFrame:
+    """Load the (file_name, line) rows of files named ``<table>.*`` as (email, city) into that table.
 
     Returns the written table.
     """
-    lines = tf.read_lines(spark, paths).filter(tf.target_table(F.col("file_name")) == table)
-    users = tf.user_rows(lines).select("email", "city")
+    spark = lines.sparkSession
+    users = tf.user_rows(lines.filter(tf.target_table(F.col("file_name")) == table)).select("email", "city")
     out = f"{fresh_dir(spark, 'load_users_csv')}/{table}"
     users.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def import_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def import_by_file(lines: DataFrame) -> DataFrame:
     """Route every file to the table named after it, load raw fields, then clean city as an update.
 
     Each target table is its own folder (``target_table=<name>``). The
     cleaning pass reads what was loaded and writes the next version, as the
     import tool's load followed by a separate UPDATE did.
     """
+    spark = lines.sparkSession
     base = fresh_dir(spark, "import_csv_by_file")
-    raw = tf.split_fields(tf.read_lines(spark, paths)).select(
+    raw = tf.split_fields(lines).select(
         tf.target_table(F.col("file_name")).alias("target_table"), "email", "city"
     )
     raw.write.partitionBy("target_table").parquet(f"{base}/loaded")
@@ -60,6 +61,24 @@ def match_users(lines: DataFrame, customers: DataFrame) -> DataFrame:
     return users.join(known, "_key").select("file_name", "line_no", "email", "customer_id")
 
 
+# Jobs over a data folder --------------------------------------------------------------
+
+
+def _user_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the user files, written as text files in the shared folder and read from there."""
+    return tf.read_named_lines(spark, tf.write_lines(Shop(spark, data_dir).csv_lines, fresh_dir(spark, "user_files")))
+
+
+def load_users_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user table loaded from its CSV files."""
+    return load_users(_user_files(spark, data_dir))
+
+
+def import_csv_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user CSV file imported into the table that it is named after."""
+    return import_by_file(_user_files(spark, data_dir))
+
+
 def match_imported_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged user CSV lines matched to customers by email."""
     shop = Shop(spark, data_dir)

@@ -32,15 +32,16 @@ CHECKED_PAYLOAD = {
 
 def delivered_to_city(orders: DataFrame, city: str = "Moscow") -> DataFrame:
     """Orders whose delivery city text equals ``city`` exactly (case, accents and script count)."""
-    doc = F.col("_doc")
+    doc, written = F.col("_doc"), F.col("_written")
     return (
         orders.withColumn("_doc", js.object_document(F.col("delivery_details")))
-        .withColumn("city", js.text_at(doc, "$.city"))
+        .withColumn("_written", js.parse_as_written(F.col("delivery_details")))
+        .withColumn("city", js.text_at(doc, written, "$.city"))
         .filter(F.col("city") == F.lit(city))
         .select(
             "id", "order_number", "city",
-            js.text_at(doc, "$.courier.company").alias("courier_company"),
-            js.text_at(doc, "$.coordinates.lat").alias("latitude"),
+            js.text_at(doc, written, "$.courier.company").alias("courier_company"),
+            js.text_at(doc, written, "$.coordinates.lat").alias("latitude"),
         )
     )
 

@@ -48,13 +48,14 @@ BAD_DETAILS = "Delivery details must be a JSON object"
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _integer(value: str, kind: str, text: str) -> Column:
-    """A JSON integer or a string of digits as bigint; NULL for anything else."""
-    v, k, t = F.col(value), F.col(kind), F.col(text)
-    return (
-        F.when(k.isin(*_INTEGER_KINDS) | k.rlike(r"^DECIMAL\(\d+,0\)$"), F.try_variant_get(v, "$", "bigint"))
-        .when((k == "STRING") & t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
-    )
+def _integer(kind: str, text: str) -> Column:
+    """A JSON integer or a string of digits as bigint; NULL for anything else, 5.0 included.
+
+    ``text`` holds the value as written, which tells 5.0 from 5.
+    """
+    k, t = F.col(kind), F.col(text)
+    number = (k.isin(*_INTEGER_KINDS) | k.startswith("DECIMAL")) & t.rlike(r"^-?[0-9]+\z")
+    return F.when(number | ((k == "STRING") & t.rlike(r"^[0-9]+\z")), t.try_cast("bigint"))
 
 
 def _quantity(value: str, kind: str, text: str) -> Column:
@@ -73,23 +74,26 @@ def basket_elements(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Each intermediate value is its own column, computed once per element.
     """
-    parsed = requests.select("request_id", js.document(F.col("items")).alias("_doc")).withColumn(
+    parsed = requests.select(
+        "request_id", js.document(F.col("items")).alias("_doc"), js.parse_as_written(F.col("items")).alias("_written")
+    ).withColumn(
         "items_ok", F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("ARRAY"), F.lit(False))
     )
     elements = (
         parsed.filter("items_ok")
-        .select("request_id", F.explode(F.col("_doc").cast("array<variant>")).alias("e"))
+        .select("request_id", F.col("_doc").cast("array<variant>").alias("e"), F.col("_written").cast("array<variant>").alias("w"))
+        .select("request_id", F.inline(F.arrays_zip("e", "w")))
         .withColumn("_obj", F.when(F.schema_of_variant(F.col("e")).startswith("OBJECT"), F.col("e")))
         .withColumn("_pv", F.try_variant_get(F.col("_obj"), "$.product_id", "variant"))
         .withColumn("_qv", F.try_variant_get(F.col("_obj"), "$.quantity", "variant"))
         .withColumn("_pk", F.schema_of_variant(F.col("_pv")))
         .withColumn("_qk", F.schema_of_variant(F.col("_qv")))
-        .withColumn("_pt", F.try_variant_get(F.col("_pv"), "$", "string"))
+        .withColumn("_pt", F.try_variant_get(F.col("w"), "$.product_id", "string"))
         .withColumn("_qt", F.try_variant_get(F.col("_qv"), "$", "string"))
     )
     return elements.select(
         "request_id",
-        _integer("_pv", "_pk", "_pt").alias("product_id"),
+        _integer("_pk", "_pt").alias("product_id"),
         _quantity("_qv", "_qk", "_qt").alias("quantity"),
     ), parsed.select("request_id", "items_ok")
 

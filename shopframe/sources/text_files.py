@@ -22,6 +22,18 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def write_lines(lines: DataFrame, path: str) -> str:
+    """Write (file_name, line) rows as text files below ``path``, one folder per file name."""
+    lines.select("file_name", "line").write.partitionBy("file_name").option("lineSep", "\n").text(path)
+    return path
+
+
+def read_named_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line) of files written by ``write_lines``; a name of digits stays text."""
+    files = spark.read.schema("line string, file_name string").option("lineSep", "\n").option("encoding", "UTF-8")
+    return files.text(path).select("file_name", "line")
+
+
 def target_table(file_name: Column) -> Column:
     """The table a file loads into: its name up to the first '.'."""
     return F.substring_index(file_name, ".", 1)

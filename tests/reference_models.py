@@ -10,6 +10,15 @@ import unicodedata
 from decimal import ROUND_HALF_UP, Decimal
 
 
+class Float(float):
+    """A float that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 class Doc:
     """A strictly parsed JSON document: valid, repeated keys seen, value with the last key winning."""
 
@@ -30,7 +39,7 @@ class Doc:
             raise ValueError(name)
 
         try:
-            self.value = json.loads(text, object_pairs_hook=pairs, parse_constant=no_constants)
+            self.value = json.loads(text, object_pairs_hook=pairs, parse_constant=no_constants, parse_float=Float)
             self.valid = True
         except ValueError:
             self.value = None
@@ -71,8 +80,10 @@ def text_of(value):
         return "null"
     if isinstance(value, bool):
         return "true" if value else "false"
-    if isinstance(value, (int, float)):
-        return json.dumps(value)
+    if isinstance(value, Float):
+        return value.text
+    if isinstance(value, int):
+        return str(value)
     return compact(value)
 
 
@@ -152,7 +163,7 @@ def basket_quantity(v):
     elif isinstance(v, float):
         if not math.isfinite(v):
             return None
-        n = int(Decimal(repr(v)).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+        n = int(Decimal(v.text).quantize(Decimal(1), rounding=ROUND_HALF_UP))
     else:
         return None
     return n if 0 <= n <= 65535 else None

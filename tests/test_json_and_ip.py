@@ -21,13 +21,21 @@ def test_kind_of_edge_documents(spark):
     docs = [
         '{"a":1}', ' [1, 2] ', '"x"', "12", "-0.5", "1e3", "true", "null", '{"a":1,"a":2}',
         '{"a":1', '{"a":1} x', "{'a':1}", "", "NaN", '{"a":[1,{"b":2}]}]', '1] x [2', '{"a":"}"}',
-        '{"k":"va\\"l"} ', "[]", "{}",
+        '{"k":"va\\"l"} ', "[]", "{}", "1 2", "1 .5", '"a" "b"', " 12\n", "- 1", "tr ue",
     ]
     df = spark.createDataFrame([(d,) for d in docs], "t string")
     got = [r.k for r in df.select(js.kind(F.col("t")).alias("k")).collect()]
     assert got == [ref.kind(d) for d in docs]
 
 
+def test_numbers_keep_their_spelling(spark):
+    text = '{"lat": 63.4260, "s": "a \\"1.50\\" -2", "n": {"x": -1.0e+3}, "list": [1.5, "2"], "none": null, "yes": true, "lat2":5}'
+    t, paths = F.col("t"), ["lat", "s", "n.x", "list", "none", "yes", "lat2", "absent"]
+    df = spark.createDataFrame([(text,)], "t string").select(js.document(t).alias("d"), js.parse_as_written(t).alias("w"))
+    got = df.select(*[js.text_at(F.col("d"), F.col("w"), f"$.{p}").alias(p.replace(".", "_")) for p in paths]).first()
+    assert list(got) == ["63.4260", 'a "1.50" -2', "-1.0e+3", '[1.5,"2"]', "null", "true", "5", None]
+
+
 def test_repeated_keys_at_any_depth(spark):
     docs = ['{"a":1,"b":{"c":1,"c":2}}', '{"a":{"b":1},"c":{"b":1}}', '{"a":1,"a":1}', '[{"x":1},{"x":2}]',
             '{"a":1} x', '{"a":1}{"b":2}', ' {"a":1}  ', '{"a":[1,2]}]', ' {"a":"x:y","b":"}"} ',

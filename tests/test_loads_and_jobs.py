@@ -8,6 +8,8 @@ import reference_models as ref
 from conftest import data_root
 from shopframe.operators.ids import sequential_ids
 from shopframe.plans import imports, layout, loads, mutations, quality as q, reports
+from shopframe.session import fresh_dir
+from shopframe.sources import text_files
 from shopframe.sources.tables import Shop
 from shopframe.streaming import journal
 
@@ -97,11 +99,22 @@ def test_csv_load_and_import(spark, folder):
         return tuple("\0" if v is None else v for v in t)
 
     want_all = sorted(((r.file_name.split(".")[0],) + _parse(r.line) for r in lines), key=key)
-    got_all = sorted((tuple(r) for r in imports.import_files(spark, path).collect()), key=key)
+    got_all = sorted((tuple(r) for r in imports.import_by_file(text_files.read_lines(spark, path)).collect()), key=key)
     assert got_all == want_all
     want_users = sorted((_parse(r.line) for r in lines if r.file_name.split(".")[0] == "load_data_users"), key=key)
-    got_users = sorted((tuple(r) for r in imports.load_users_files(spark, path).collect()), key=key)
+    got_users = sorted((tuple(r) for r in imports.load_users(text_files.read_lines(spark, path)).collect()), key=key)
     assert got_users == want_users
+    data_dir = os.path.join(data_root(), folder)
+    assert sorted((tuple(r) for r in imports.import_csv_by_file(spark, data_dir).collect()), key=key) == want_all
+    assert sorted((tuple(r) for r in imports.load_users_csv(spark, data_dir).collect()), key=key) == want_users
+
+
+def test_file_names_of_digits_stay_text(spark):
+    # Lines made up for the test.
+    df = spark.createDataFrame([("007.csv", "a@x.com,Omsk\r"), ("2026.csv", "b@x.com")], "file_name string, line string")
+    lines = text_files.read_named_lines(spark, text_files.write_lines(df, fresh_dir(spark, "digit_names")))
+    got = imports.import_by_file(lines)
+    assert sorted(map(tuple, got.collect()), key=str) == [("007", "a@x.com", "Omsk"), ("2026", "b@x.com", None)]
 
 
 def test_csv_edge_lines(spark):

@@ -150,3 +150,15 @@ def test_placement_rerun_gives_the_same_receipts(spark, sf0001):
     first = sorted(tuple(r) for r in placement.placement(shop)["receipts"].collect())
     second = sorted(tuple(r) for r in placement.placement(shop)["receipts"].collect())
     assert first == second
+
+
+def test_basket_numbers_are_judged_as_written(spark):
+    # Baskets made up for the test.
+    products = ["5", "5.0", '"7"', '"7\\n"', "-5", '"-5"', "5e0", "true", "null"]
+    quantities = ["1.4999999", "0.4999999", "2.5", '"3"', '"3.0"', "70000", "-1"]
+    items = [f'[{{"product_id": {p}, "quantity": 1}}]' for p in products]
+    items += [f'[{{"product_id": 1, "quantity": {q}}}]' for q in quantities]
+    df = spark.createDataFrame(list(enumerate(items)), "request_id long, items string")
+    got = {(r.request_id, r.product_id, r.quantity) for r in placement.normalized_baskets(df).collect()}
+    assert got == {(i, p, q) for i, text in enumerate(items) for p, q in ref.baskets(text)[1].items()}
+    assert {(r, p) for r, p, _ in got if r < len(products)} == {(0, 5), (2, 7), (4, -5)}
