@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopframe.functions import json as js
 from shopframe.functions import search_text, text
+from shopframe.sources.sinks import inputs_key, newest_version, publish, read_published
 from shopframe.sources.tables import Shop
 
 PRICE_LO = Decimal("1000.00")
@@ -19,6 +20,7 @@ PRICE_HI = Decimal("10000.00")
 SEARCH_PROPERTY_PATHS = (
     "$.color", "$.material", "$.features", "$.warranty_months", "$.duration_hours", "$.access_days",
 )
+POSTINGS_JOB = "postings"
 
 
 def _by_price(df: DataFrame) -> DataFrame:
@@ -127,23 +129,23 @@ def postings(products: DataFrame) -> DataFrame:
     )
 
 
-def ranked_search(spark: SparkSession, products: DataFrame, query: str) -> DataFrame:
+def saved_postings(spark: SparkSession, products: DataFrame) -> DataFrame:
+    """The postings of exactly these catalog files, written once in term order and then read again."""
+    key = inputs_key(products)
+    if newest_version(spark, POSTINGS_JOB, key) is None:
+        publish(spark, POSTINGS_JOB, {"postings": postings(products).orderBy("term", "id")}, key)
+    return read_published(spark, f"{newest_version(spark, POSTINGS_JOB, key)}/postings")
+
+
+def ranked_search(spark: SparkSession, products: DataFrame, query: str, index: DataFrame | None = None) -> DataFrame:
     """Products containing any query term, scored Σ tf × log10(N / df)², best first.
 
-    Query terms are tokenised by the same expressions as the catalog. Tokens
-    are filtered to the query terms before grouping, so only matching postings
-    are shuffled; document frequencies are one row per query term.
+    ``index`` holds the catalog's postings, which are made from ``products`` if it is not given. The query
+    is tokenised by the same expressions as the catalog, and its terms are a plain filter on the postings:
+    it reaches the scan of a written index, whose term order lets it skip most of the table.
     """
-    terms = (
-        spark.createDataFrame([(query,)], "q string")
-        .select(F.explode(F.array_distinct(search_text.tokens(F.col("q")))).alias("term"))
-    )
-    hits = (
-        _with_doc(products).select("id", F.explode(search_text.tokens(_search_text())).alias("term"))
-        .join(F.broadcast(terms), "term", "left_semi")  # the distinct terms of one query string
-        .groupBy("term", "id")
-        .agg(F.count("*").alias("tf"))
-    )
+    asked = spark.createDataFrame([(query,)], "q string").select(F.array_distinct(search_text.tokens(F.col("q")))).first()[0]
+    hits = (postings(products) if index is None else index).filter(F.col("term").isin(asked))
     n_docs = products.agg(F.count("*").alias("n"))
     df = hits.groupBy("term").agg(F.count("*").alias("df"))
     scored = (
@@ -224,7 +226,8 @@ def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked natural-language search for 'mechanical backlight'."""
-    return ranked_search(spark, Shop(spark, data_dir).products, "mechanical backlight")
+    products = Shop(spark, data_dir).products
+    return ranked_search(spark, products, "mechanical backlight", saved_postings(spark, products))
 
 
 def search_substring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,26 @@ def orders_and_events(orders: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def order_history(shop: Shop, customer_id: int) -> DataFrame:
+    """One customer's orders, oldest id first, each with its lines and its events as arrays in id order.
+
+    Orders without lines or events have empty arrays.
+    """
+    own = shop.orders.filter(F.col("customer_id") == customer_id).select(
+        "id", "order_number", "status", "payment_status", "total_amount", "created_at")
+    ids = own.select(F.col("id").alias("order_id"))
+    lines = with_line_totals(shop.items.join(ids, "order_id", "left_semi")).groupBy("order_id").agg(
+        F.sort_array(F.collect_list(F.struct("id", "product_id", "quantity", "unit_price", "line_total"))).alias("lines"))
+    events = shop.events_raw.join(ids, "order_id", "left_semi").groupBy("order_id").agg(
+        F.sort_array(F.collect_set(F.struct("id", "event_type", "created_at"))).alias("events"))
+    return (
+        own.join(lines.withColumnRenamed("order_id", "id"), "id", "left")
+        .join(events.withColumnRenamed("order_id", "id"), "id", "left")
+        .withColumns({"lines": F.coalesce("lines", F.array()), "events": F.coalesce("events", F.array())})
+        .orderBy("id")
+    )
+
+
 def delivery_window_columns(orders: DataFrame) -> DataFrame:
     start = times.time_seconds(F.col("delivery_time_from"))
     end = times.time_seconds(F.col("delivery_time_to"))
@@ -180,6 +200,11 @@ def delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_window_columns(Shop(spark, data_dir).orders)
 
 
+def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All orders of customer 1, the largest account, with their lines and events."""
+    return order_history(Shop(spark, data_dir), 1)
+
+
 def recompute_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order totals recomputed from their lines."""
     shop = Shop(spark, data_dir)

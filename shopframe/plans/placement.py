@@ -14,17 +14,19 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopframe.functions import ip
 from shopframe.functions import json as js
 from shopframe.functions.money import loyalty_points
 from shopframe.operators.allocation import allocate
 from shopframe.operators.ids import sequential_ids
 from shopframe.operators.prefix import exclusive_running_sums
 from shopframe.plans.orders import order_number
-from shopframe.sources.sinks import publish, read_published, stage
+from shopframe.sources.sinks import inputs_key, newest_version, publish, read_published, stage
 from shopframe.operators.tables import SHOP_DEFAULTS, with_defaults
 from shopframe.sources.tables import RAW_SCHEMAS, Shop
 
@@ -34,6 +36,7 @@ PLACED_AS_OF = dt.datetime(2026, 7, 1)
 PLACED_EVENT = "created_by_procedure"
 PLACED_FROM = "127.0.0.1"
 PLACED_BY = "create_order_transaction"
+PLACEMENT_JOB = "place_orders"
 
 # Rejection messages, in the order the rules are checked.
 COMMENT_TOO_LONG = "Customer comment is too long"
@@ -300,6 +303,45 @@ def placement(shop: Shop, as_of: dt.datetime = PLACED_AS_OF) -> dict[str, DataFr
     }
 
 
+@dataclass
+class PlacedShop(Shop):
+    """The shop tables as one published placement left them."""
+
+    version: str
+
+    def output(self, name: str) -> DataFrame:
+        return read_published(self.spark, f"{self.version}/{name}")
+
+    def _read(self, name: str) -> DataFrame:
+        before, output = super()._read(name), name.removeprefix("store_")
+        if output in ("products", "customers"):
+            return self.output(output).select(before.columns)
+        if output in ("orders", "order_items"):
+            return before.unionByName(self.output(output).select(before.columns))
+        if output == "order_events":
+            added = ip.with_rendered(self.output(output), "source_ip", "_text").withColumn("source_ip", F.col("_text"))
+            return before.unionByName(added.select(before.columns))
+        return before
+
+
+def placed_shop(spark: SparkSession, data_dir: str, as_of: dt.datetime = PLACED_AS_OF) -> PlacedShop:
+    """The shop after its requests are placed: by an earlier run over the same files, or else now."""
+    shop = Shop(spark, data_dir)
+    key = inputs_key(shop.requests, shop.customers, shop.products, shop.orders, shop.items, shop.events_raw,
+                     parameters=f"{data_dir.rstrip('/')} {as_of.isoformat()}")
+    if newest_version(spark, PLACEMENT_JOB, key) is None:
+        publish(spark, PLACEMENT_JOB, placement(shop, as_of), key)
+    return PlacedShop(spark, data_dir, newest_version(spark, PLACEMENT_JOB, key))
+
+
+def low_stock(before: DataFrame, after: DataFrame, reorder_level: int = 10) -> DataFrame:
+    """Products of ``after`` with less stock than ``reorder_level``, and their stock in ``before``."""
+    return after.filter(F.col("stock_quantity") < reorder_level).select(
+        "id", "sku", "title", F.col("stock_quantity").alias("stock_after")
+    ).join(before.select("id", F.col("stock_quantity").alias("stock_before")), "id").select(
+        "id", "sku", "title", "stock_before", "stock_after")
+
+
 # Jobs over a data folder --------------------------------------------------------------
 
 
@@ -321,10 +363,16 @@ def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every request, publish all outputs together, and return the receipts."""
-    outputs = placement(Shop(spark, data_dir))
-    paths = publish(spark, "place_orders", outputs)
-    return read_published(spark, paths["receipts"])
+    """Place every request, publish all outputs together, and return the receipts.
+
+    A run over the same input files returns the receipts of the first one and places nothing again.
+    """
+    return placed_shop(spark, data_dir).output("receipts")
+
+
+def stock_after_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to reorder: placing all requests leaves fewer than 10 of them in stock."""
+    return low_stock(Shop(spark, data_dir).products, placed_shop(spark, data_dir).products)
 
 
 def decrement_stock(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder below which all runs of ``job`` write."""
+    return f"{shared_dir(spark)}/shopframe/{job}"
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, never used output folder for one run of ``job``."""
-    return f"{shared_dir(spark)}/shopframe/{job}/{uuid.uuid4().hex}"
+    return f"{job_dir(spark, job)}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which every run of ``job`` over one data folder finds the state of earlier runs."""
+    return f"{job_dir(spark, job)}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:32]}"

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shopframe.functions import ip, text
 from shopframe.functions import json as js
-from shopframe.session import configure, fresh_dir
+from shopframe.session import configure, lasting_dir
 from shopframe.sources.tables import RAW_SCHEMAS
 
 EVENTS = "store_order_events"
@@ -113,10 +113,10 @@ def accepted_counts(spark: SparkSession, feed: DataFrame, state_dir: str) -> Dat
 
 
 def event_journal_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the event table into a fresh journal, once per event id."""
-    return ingest_journal(spark, event_feed(spark, data_dir), fresh_dir(spark, "event_journal_stream_ingest"))
+    """Stream the event table into its journal, once per event id; a later run goes on with new files."""
+    return ingest_journal(spark, event_feed(spark, data_dir), lasting_dir(spark, "event_journal_stream_ingest", data_dir))
 
 
 def accepted_event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the event table into per-order accepted-event counts."""
-    return accepted_counts(spark, event_feed(spark, data_dir), fresh_dir(spark, "accepted_event_counts_stream"))
+    """Stream the event table into per-order accepted-event counts; a later run goes on with new files."""
+    return accepted_counts(spark, event_feed(spark, data_dir), lasting_dir(spark, "accepted_event_counts_stream", data_dir))

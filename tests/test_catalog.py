@@ -105,3 +105,13 @@ def test_catalog_listings_match_sql(spark, name, folder):
     d = os.path.join(data_root(), folder)
     ordered = "order by" in CATALOG_SQL[name]
     assert_same(getattr(catalog, name)(spark, d), duck(d), CATALOG_SQL[name], ordered=ordered)
+
+
+def test_search_from_written_postings_reads_no_descriptions(spark, sf0001):
+    products = Shop(spark, sf0001).products
+    found = catalog.search_ranked(spark, sf0001)
+    plain = catalog.ranked_search(spark, products, "mechanical backlight")
+    rounded = lambda df: sorted((r.id, r.sku, r.title, round(r.score, 9)) for r in df.collect())
+    assert rounded(found) == rounded(plain) != []
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "description" not in plan and "PushedFilters: [In(term" in plan

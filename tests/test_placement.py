@@ -2,11 +2,14 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 import reference_models as ref
 from conftest import data_root
 from shopframe.operators.allocation import allocate
 from shopframe.plans import placement
+from shopframe.plans.orders import order_history
+from shopframe.sources import sinks
 from shopframe.sources.tables import Shop
 
 FOLDERS = ["sf0.01", "odd"]
@@ -162,3 +165,43 @@ def test_basket_numbers_are_judged_as_written(spark):
     got = {(r.request_id, r.product_id, r.quantity) for r in placement.normalized_baskets(df).collect()}
     assert got == {(i, p, q) for i, text in enumerate(items) for p, q in ref.baskets(text)[1].items()}
     assert {(r, p) for r, p, _ in got if r < len(products)} == {(0, 5), (2, 7), (4, -5)}
+
+
+def test_a_second_run_places_nothing_and_later_jobs_see_the_first(spark, sf0001):
+    receipts = {r.request_id: r for r in placement.place_orders(spark, sf0001).collect()}
+    version = placement.placed_shop(spark, sf0001).version
+    assert {r.request_id: r for r in placement.place_orders(spark, sf0001).collect()} == receipts
+    before, after = Shop(spark, sf0001), placement.placed_shop(spark, sf0001)
+    assert after.version == version
+
+    placed = {r.order_id for r in receipts.values() if r.order_id is not None}
+    assert placed
+    for name in ("customers", "products", "orders", "items", "events_raw"):
+        assert getattr(after, name).dtypes == getattr(before, name).dtypes
+    ids = lambda table: {r.id for r in table.select("id").collect()}
+    assert ids(after.orders) - ids(before.orders) == placed
+    added = after.events_raw.filter(F.col("order_id").isin(placed)).collect()
+    assert len(added) == len(placed) and {r.source_ip for r in added} == {placement.PLACED_FROM}
+
+    sold = {r.product_id: r.n for r in after.items.filter(F.col("order_id").isin(placed)).groupBy("product_id").agg(F.sum("quantity").alias("n")).collect()}
+    stock = {r.id: r.stock_quantity for r in before.products.select("id", "stock_quantity").collect()}
+    want = {(i, n, n - sold.get(i, 0)) for i, n in stock.items() if n - sold.get(i, 0) < 10}
+    assert {(r.id, r.stock_before, r.stock_after) for r in placement.stock_after_placement(spark, sf0001).collect()} == want
+
+    order = after.orders.filter(F.col("id") == min(placed)).first()
+    mine = {r.id: r for r in order_history(after, order.customer_id).collect()}[order.id]
+    assert mine.lines and sum(x.line_total for x in mine.lines) == order.total_amount
+    assert [x.event_type for x in mine.events] == [placement.PLACED_EVENT]
+
+
+def test_a_version_without_its_manifest_is_never_read(spark, sf0001):
+    products = Shop(spark, sf0001).products
+    table = products.select("id")
+    broken = table.select(F.raise_error(F.lit("stopped")).cast("int").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.publish(spark, "half_written", {"first": table, "second": broken}, "k")
+    assert sinks.newest_version(spark, "half_written", "k") is None
+    old = sinks.publish(spark, "half_written", {"first": table}, "k")["first"]
+    new = sinks.publish(spark, "half_written", {"first": table}, "k")["first"]
+    assert old != new and new.endswith(sinks.newest_version(spark, "half_written", "k").rsplit("/", 1)[1] + "/first")
+    assert sinks.newest_version(spark, "half_written", "other") is None
