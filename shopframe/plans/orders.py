@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from shopframe.functions import ip, text, times
 from shopframe.functions.money import line_total, loyalty_points as points_of
+from shopframe.operators.prefix import chunk_column, exclusive_running_sums
+from shopframe.sources.sinks import publish, read_published
 from shopframe.sources.tables import Shop
 
+#: Orders numbered by one task at a time, so that a customer with very many orders is spread over several.
+POSITIONS_PER_CHUNK = 10_000
+
 
 def with_line_totals(items: DataFrame) -> DataFrame:
     return items.withColumn(
@@ -55,24 +60,31 @@ def orders_and_events(orders: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def order_history(shop: Shop, customer_id: int) -> DataFrame:
-    """One customer's orders, oldest id first, each with its lines and its events as arrays in id order.
+def order_history(shop: Shop) -> DataFrame:
+    """Every order of a known customer, with its lines and its events as arrays in id order.
 
-    Orders without lines or events have empty arrays.
+    ``position`` numbers a customer's orders by id from 1. Orders without lines or events have empty arrays.
     """
-    own = shop.orders.filter(F.col("customer_id") == customer_id).select(
-        "id", "order_number", "status", "payment_status", "total_amount", "created_at")
-    ids = own.select(F.col("id").alias("order_id"))
-    lines = with_line_totals(shop.items.join(ids, "order_id", "left_semi")).groupBy("order_id").agg(
-        F.sort_array(F.collect_list(F.struct("id", "product_id", "quantity", "unit_price", "line_total"))).alias("lines"))
-    events = shop.events_raw.join(ids, "order_id", "left_semi").groupBy("order_id").agg(
-        F.sort_array(F.collect_set(F.struct("id", "event_type", "created_at"))).alias("events"))
-    return (
-        own.join(lines.withColumnRenamed("order_id", "id"), "id", "left")
-        .join(events.withColumnRenamed("order_id", "id"), "id", "left")
-        .withColumns({"lines": F.coalesce("lines", F.array()), "events": F.coalesce("events", F.array())})
-        .orderBy("id")
-    )
+    names = shop.customers.select(F.col("id").alias("customer_id"), "full_name")
+    listed = shop.orders.select(
+        "customer_id", F.col("id").alias("order_id"), "order_number", "status", "total_amount", "created_at"
+    ).join(names, "customer_id").withColumn("_one", F.lit(1))
+    numbered = exclusive_running_sums(
+        listed, "customer_id", "order_id", {"_before": "_one"}, chunk_column(listed, "order_id", POSITIONS_PER_CHUNK))
+    titles = shop.products.select(F.col("id").alias("product_id"), "title")
+    lines = with_line_totals(shop.items).join(titles, "product_id", "left").groupBy("order_id").agg(F.sort_array(
+        F.collect_list(F.struct("id", "product_id", "title", "quantity", "unit_price", "line_total"))).alias("lines"))
+    events = events_with_addresses(shop.events).groupBy("order_id").agg(
+        F.sort_array(F.collect_list(F.struct("id", "event_type", "source_ip", "created_at"))).alias("events"))
+    return numbered.join(lines, "order_id", "left").join(events, "order_id", "left").select(
+        "customer_id", (F.col("_before") + 1).cast("bigint").alias("position"), "full_name", "order_id", "order_number",
+        "status", "total_amount", "created_at",
+        F.coalesce("lines", F.array()).alias("lines"), F.coalesce("events", F.array()).alias("events"))
+
+
+def history_page(history: DataFrame, customer_id: int, first: int, last: int) -> DataFrame:
+    """One customer's orders from position ``first`` to ``last``; a published history is read only where they lie."""
+    return history.filter((F.col("customer_id") == customer_id) & F.col("position").between(first, last)).orderBy("position")
 
 
 def delivery_window_columns(orders: DataFrame) -> DataFrame:
@@ -201,8 +213,11 @@ def delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All orders of customer 1, the largest account, with their lines and events."""
-    return order_history(Shop(spark, data_dir), 1)
+    """Publish the order history of all customers, laid out by customer and position; returns it as written."""
+    history = order_history(Shop(spark, data_dir))
+    page = ["customer_id", "position"]
+    paths = publish(spark, "customer_order_history", {"history": history.repartitionByRange(*page).sortWithinPartitions(*page)})
+    return read_published(spark, paths["history"])
 
 
 def recompute_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

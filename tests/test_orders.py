@@ -7,6 +7,7 @@ import reference_models as ref
 from conftest import data_root
 from oracle import assert_same, duck
 from shopframe.plans import orders
+from shopframe.sources.tables import Shop
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -95,3 +96,24 @@ def test_orders_with_events_keeps_orders_without_events(spark, folder):
         sorted([(r.order_id, r.event_id or -1) for r in rows]) == sorted([(a, b if b is not None else -1) for a, b in want])
     keys = [(r.order_id, -1 if r.event_id is None else r.event_id) for r in rows]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_order_history_covers_every_customer(spark, folder):
+    d = os.path.join(data_root(), folder)
+    shop = Shop(spark, d)
+    known = {r.id for r in shop.customers.select("id").collect()}
+    of = {}
+    for r in shop.orders.select("id", "customer_id").collect():
+        if r.customer_id in known:
+            of.setdefault(r.customer_id, []).append(r.id)
+    history = orders.customer_order_history(spark, d)
+    rows = history.collect()
+    assert {(r.customer_id, r.position, r.order_id) for r in rows} == {(c, i, o) for c, ids in of.items() for i, o in enumerate(sorted(ids), 1)}
+    listed = {o for ids in of.values() for o in ids}
+    assert len(rows) == len(listed)
+    for table, column in ((shop.items, "lines"), (shop.events, "events")):
+        want = sorted((r.order_id, r.id) for r in table.select("order_id", "id").collect() if r.order_id in listed)
+        assert [(r.order_id, x.id) for r in sorted(rows, key=lambda r: r.order_id) for x in r[column]] == want
+    largest = max(of, key=lambda c: len(of[c]))
+    assert [r.order_id for r in orders.history_page(history, largest, 2, 3).collect()] == sorted(of[largest])[1:3]

@@ -189,7 +189,7 @@ def test_a_second_run_places_nothing_and_later_jobs_see_the_first(spark, sf0001)
     assert {(r.id, r.stock_before, r.stock_after) for r in placement.stock_after_placement(spark, sf0001).collect()} == want
 
     order = after.orders.filter(F.col("id") == min(placed)).first()
-    mine = {r.id: r for r in order_history(after, order.customer_id).collect()}[order.id]
+    mine = order_history(after).filter(F.col("order_id") == order.id).first()
     assert mine.lines and sum(x.line_total for x in mine.lines) == order.total_amount
     assert [x.event_type for x in mine.events] == [placement.PLACED_EVENT]
 
