@@ -1,10 +1,10 @@
 """Secrets in texts, also those hidden under layers of encoding.
 
-A worklist starts with the text itself. Each layer is scanned for secrets, then unwrapped: URL escapes
-and ``\\uXXXX`` escapes are resolved in place, base64 runs are decoded (and unpacked if they hold gzip,
-zlib or zstandard data), and every result is a new layer. This goes on until no new layer appears;
-layers seen before are not taken again, so cycles end. Spans found in a layer are mapped back to the
-code points of the original text that they came from.
+URL escapes and ``\\uXXXX`` escapes are resolved in place, as often as there are any. Base64 runs are decoded
+(and unpacked if they hold gzip, zlib or zstandard data), and what they hold is searched in the same way, down
+to the innermost layer. A run that was searched before is not searched again, so cycles end, but every place
+where it stands gets its spans. Spans are mapped back to the code points of the original text that they came
+from; for a secret inside a base64 run that is the whole run.
 """
 
 from __future__ import annotations
@@ -32,6 +32,11 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 LEAST_VALUE = 8
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+#: A character that each kind of escape has, its pattern, and how a match is resolved.
+ESCAPES: list[tuple[str, re.Pattern, Callable[[str], str]]] = [
+    ("%", URL_ESCAPES, lambda s: bytes.fromhex(s.replace("%", "")).decode(errors="replace")),
+    ("\\u", UNICODE_ESCAPES, lambda s: bytes.fromhex(s.replace("\\u", "")).decode("utf-16-be", "replace")),
+]
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Unpacked data beyond this is not read, so that a small run can't fill a worker's memory.
 UNPACKED_BYTES = 64 * 2**20
@@ -117,30 +122,52 @@ def _from_base64(run: str) -> str | None:
     return text if text and all(c.isprintable() or c in "\t\r\n" for c in text[:1000]) else None
 
 
-def _inner_layers(layer: Layer) -> Iterator[Layer | None]:
-    text = layer.text
-    if "%" in text:
-        yield _replaced(layer, URL_ESCAPES, lambda s: bytes.fromhex(s.replace("%", "")).decode(errors="replace"))
-    if "\\u" in text:
-        yield _replaced(layer, UNICODE_ESCAPES, lambda s: bytes.fromhex(s.replace("\\u", "")).decode("utf-16-be", "replace"))
+def _unescaped(text: str) -> Iterator[Layer]:
+    """The text itself, and each text that comes from resolving its escapes again and again."""
+    seen, work = {text}, [Layer(text, [0], [(0, len(text))])]
+    while work:
+        layer = work.pop()
+        yield layer
+        for mark, pattern, decode in ESCAPES:
+            inner = _replaced(layer, pattern, decode) if mark in layer.text else None
+            if inner is not None and inner.text not in seen:
+                seen.add(inner.text)
+                work.append(inner)
+
+
+def _encoded_runs(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and characters of each stretch that may be base64."""
     for m in BASE64_RUN.finditer(text):
-        if inner := _from_base64(m[0]):
-            yield Layer(inner, [0], [(m.start(), m.end())], layer)
+        yield m.start(), m.end(), m[0]
+
+
+def _hidden_kinds(run: str) -> set[int]:
+    """The kinds of secrets anywhere inside an encoded run."""
+    kinds: set[int] = set()
+    seen, work = {run}, [run]
+    while work and len(kinds) < len(KINDS):
+        for layer in _unescaped(_from_base64(work.pop()) or ""):
+            kinds.update(kind for _, kind, _ in base_spans(layer.text))
+            for _, _, inner in _encoded_runs(layer.text):
+                if inner not in seen:
+                    seen.add(inner)
+                    work.append(inner)
+    return kinds
 
 
 def hidden_spans(text: str) -> set[Span]:
     """Spans of the original text that hold a secret in any inner layer."""
     found: set[Span] = set()
-    seen, work = {text}, [Layer(text, [0], [(0, len(text))])]
-    while work:
-        for inner in _inner_layers(work.pop()):
-            if inner is None or inner.text in seen:
-                continue
-            seen.add(inner.text)
-            work.append(inner)
-            for start, kind, end in base_spans(inner.text):
-                low, high = inner.original(start, end)
-                found.add((low, kind, high))
+    known: dict[str, set[int]] = {}
+    for layer in _unescaped(text):
+        spans = base_spans(layer.text) if layer.outer else []
+        for start, end, run in _encoded_runs(layer.text):
+            if run not in known:
+                known[run] = _hidden_kinds(run)
+            spans += [(start, kind, end) for kind in known[run]]
+        for start, kind, end in spans:
+            low, high = layer.original(start, end)
+            found.add((low, kind, high))
     return found
 
 
