@@ -2,19 +2,20 @@
 
 URL escapes and ``\\uXXXX`` escapes are resolved in place, as often as there are any. Base64 runs are decoded
 (and unpacked if they hold gzip, zlib or zstandard data), and what they hold is searched in the same way, down
-to the innermost layer. A run that was searched before is not searched again, so cycles end, but every place
-where it stands gets its spans. Spans are mapped back to the code points of the original text that they came
+to the innermost layer. Bytes that are no text count as unreadable characters. Compressed data that was unpacked
+before is not unpacked again, so cycles end, but every place where a run stands gets its spans. Spans are mapped back to the code points of the original text that they came
 from; for a secret inside a base64 run that is the whole run.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import bisect
+import codecs
 import re
+import string
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -38,8 +39,12 @@ ESCAPES: list[tuple[str, re.Pattern, Callable[[str], str]]] = [
     ("\\u", UNICODE_ESCAPES, lambda s: bytes.fromhex(s.replace("\\u", "")).decode("utf-16-be", "replace")),
 ]
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: Unpacked data beyond this is not read, so that a small run can't fill a worker's memory.
-UNPACKED_BYTES = 64 * 2**20
+#: How compressed data starts: gzip, zlib, zstandard.
+PACKED = (b"\x1f\x8b", b"\x78", b"\x28\xb5\x2f\xfd")
+#: Data is unpacked in blocks and searched in pieces of about this size, so that a small run can't fill a worker's memory.
+BLOCK_BYTES, PIECE_CHARS = 2**20, 2**22
+#: All characters that secrets, escapes and encoded runs consist of.
+JOINING = string.ascii_letters + string.digits + "+/_.=-%\\\"': \t\r\n"
 PLACEHOLDER = "[secret]"
 
 Span = tuple[int, int, int]  # start, number of the kind, end
@@ -100,26 +105,60 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[str], str]) -
     return Layer("".join(parts), starts, sources, layer) if size != len(layer.text) else None
 
 
-def _unpacked(data: bytes) -> bytes:
+def _inflated(data: bytes) -> Iterator[bytes]:
+    """What all gzip or zlib streams at the start of ``data`` hold, in blocks of bounded size."""
+    at = 0
+    while data.startswith((b"\x1f\x8b", b"\x78"), at):
+        stream = zlib.decompressobj(47)
+        while not stream.eof:
+            part = stream.unconsumed_tail
+            if not part:
+                part = data[at : at + BLOCK_BYTES]
+                at += len(part)
+            block = stream.decompress(part, BLOCK_BYTES)
+            if not (part or block):
+                return
+            yield block
+        at -= len(stream.unused_data)
+
+
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """The blocks that compressed data holds, up to its end or the first damage; none if it isn't compressed."""
     try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            return zlib.decompressobj(47).decompress(data, UNPACKED_BYTES)
-        if data[:4] == b"\x28\xb5\x2f\xfd":
-            return zstandard.ZstdDecompressor().decompressobj().decompress(data)[:UNPACKED_BYTES]
+        if data.startswith(b"\x28\xb5\x2f\xfd"):
+            reader = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
+            while block := reader.read(BLOCK_BYTES):
+                yield block
+        else:
+            yield from _inflated(data)
     except (zlib.error, zstandard.ZstdError):
         pass
-    return data
 
 
-def _from_base64(run: str) -> str | None:
-    """The readable text that a base64 run holds, if any."""
+def _texts(blocks: Iterable[bytes]) -> Iterator[str]:
+    """The blocks as text, in pieces that end where neither a secret nor an encoded run can go on."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    text, most = "", PIECE_CHARS
+    for block in blocks:
+        text += decoder.decode(block)
+        if len(text) >= most:
+            end = len(text.rstrip(JOINING))
+            if end:
+                yield text[:end]
+            text = text[end:]
+            most = max(PIECE_CHARS, 2 * len(text))
+    yield text + decoder.decode(b"", True)
+
+
+def _from_base64(run: str, unpacked: set[bytes]) -> Iterator[str]:
+    """The data of a base64 run as text, and what it unpacks to unless that is in ``unpacked`` already."""
     run = run.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        data = _unpacked(base64.b64decode(run + "=" * (-len(run) % 4)))
-        text = data.decode()
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text[:1000]) else None
+    run = run[: len(run) - (len(run) % 4 == 1)]  # a single last character holds no whole byte
+    data = base64.b64decode(run + "=" * (-len(run) % 4))
+    yield from _texts([data])
+    if data.startswith(PACKED) and data not in unpacked:
+        unpacked.add(data)
+        yield from _texts(_unpacked(data))
 
 
 def _unescaped(text: str) -> Iterator[Layer]:
@@ -142,16 +181,23 @@ def _encoded_runs(text: str) -> Iterator[tuple[int, int, str]]:
 
 
 def _hidden_kinds(run: str) -> set[int]:
-    """The kinds of secrets anywhere inside an encoded run."""
+    """The kinds of secrets anywhere inside an encoded run.
+
+    Innermost texts come first, so that of large unpacked data one piece at a time is in memory.
+    """
     kinds: set[int] = set()
-    seen, work = {run}, [run]
+    unpacked: set[bytes] = set()
+    work = [_from_base64(run, unpacked)]
     while work and len(kinds) < len(KINDS):
-        for layer in _unescaped(_from_base64(work.pop()) or ""):
+        text = next(work[-1], None)
+        if text is None:
+            work.pop()
+            continue
+        runs: set[str] = set()
+        for layer in _unescaped(text):
             kinds.update(kind for _, kind, _ in base_spans(layer.text))
-            for _, _, inner in _encoded_runs(layer.text):
-                if inner not in seen:
-                    seen.add(inner)
-                    work.append(inner)
+            runs.update(inner for _, _, inner in _encoded_runs(layer.text))
+        work += [_from_base64(inner, unpacked) for inner in runs]
     return kinds
 
 
