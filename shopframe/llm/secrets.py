@@ -4,7 +4,7 @@ URL escapes and ``\\uXXXX`` escapes are resolved in place, as often as there are
 (and unpacked if they hold gzip, zlib or zstandard data), and what they hold is searched in the same way, down
 to the innermost layer. Bytes that are no text count as unreadable characters. Compressed data that was unpacked
 before is not unpacked again, so cycles end, but every place where a run stands gets its spans. Spans are mapped back to the code points of the original text that they came
-from; for a secret inside a base64 run that is the whole run.
+from; for a secret inside a base64 run that is the whole run, with all its lines if it is wrapped.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import string
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -39,6 +40,9 @@ ESCAPES: list[tuple[str, re.Pattern, Callable[[str], str]]] = [
     ("\\u", UNICODE_ESCAPES, lambda s: bytes.fromhex(s.replace("\\u", "")).decode("utf-16-be", "replace")),
 ]
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Between the lines of wrapped base64, which may be indented, and its last line; that is not the dashes below a PEM block.
+LINE_BREAK = re.compile(r"\r?\n[ \t]*")
+LAST_LINE = re.compile(r"""\r?\n[ \t]*(?!-----)([A-Za-z0-9+/_-]+={0,2})(?![^\r\n"'<])""")
 #: How compressed data starts: gzip, zlib, zstandard.
 PACKED = (b"\x1f\x8b", b"\x78", b"\x28\xb5\x2f\xfd")
 #: Data is unpacked in blocks and searched in pieces of about this size, so that a small run can't fill a worker's memory.
@@ -175,9 +179,28 @@ def _unescaped(text: str) -> Iterator[Layer]:
 
 
 def _encoded_runs(text: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end and characters of each stretch that may be base64."""
-    for m in BASE64_RUN.finditer(text):
-        yield m.start(), m.end(), m[0]
+    """Start, end and characters of each stretch that may be base64: single runs, and lines of one width taken together.
+
+    A shorter line may end the lines. Below a single full line it has to complete a group of four characters,
+    else it is more likely a word.
+    """
+    lines: list[re.Match] = []
+    for m in chain(BASE64_RUN.finditer(text), [None]):
+        if m:
+            yield m.start(), m.end(), m[0]
+        if lines:
+            before, width = lines[-1], len(lines[0][0])
+            open_ended = not before[0].endswith("=")
+            if m and open_ended and len(m[0]) == width and LINE_BREAK.fullmatch(text, before.end(), m.start()):
+                lines.append(m)
+                continue
+            run, end = "".join(line[0] for line in lines), before.end()
+            last = LAST_LINE.match(text, end) if open_ended else None
+            if last and len(last[1]) < width and (len(lines) > 1 or (width + len(last[1])) % 4 == 0):
+                run, end = run + last[1], last.end()
+            if end > lines[0].end():
+                yield lines[0].start(), end, run
+        lines = [m] if m else []
 
 
 def _hidden_kinds(run: str) -> set[int]:
