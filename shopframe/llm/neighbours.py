@@ -3,8 +3,9 @@
 Centroids are fitted to a bounded sample and linked into a neighbour graph that every task holds in
 memory. Walking this graph finds the centroids near a vector. Each vector goes to the list of its
 nearest centroid, and also to others almost as near, so that rows at a border are found from both sides.
-Long lists are split into pieces of bounded size. A query reads the lists whose centroid is not much
-farther than its nearest one: few where the data has clusters, more where it has none.
+Long lists are split into pieces of bounded size. A query reads the lists with the nearest centroids: few
+where the data has clusters, more where it has none. How many is measured: some queries are answered exactly,
+and the lists that hold their neighbours tell the number.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ LIST_ROWS = 1000
 PIECE_ROWS, QUERIES_PER_TASK = 4000, 4000
 #: A vector is kept in every list at most this much farther than its nearest, up to REPLICAS lists.
 BORDER_RATIO, REPLICAS = 1.03, 3
-#: A query reads every list that the walk finds within this ratio of the nearest.
-QUERY_RATIO = 1.1
-LINKS, STEPS, QUERY_STEPS = 16, 16, 128
+#: Share of the true neighbours that the lists read by a query have to hold, and queries that this is measured on.
+RECALL, MEASURED_QUERIES = 0.99, 400
+LINKS, STEPS = 16, 16
 
 
 @dataclass
@@ -58,6 +59,13 @@ class CentroidGraph:
         return found
 
 
+def all_distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Distances from each row to every centroid."""
+    x = x.astype(np.float64)
+    squares = (x**2).sum(axis=1)[:, None] + (centroids.astype(np.float64) ** 2).sum(axis=1) - 2 * x @ centroids.T
+    return np.sqrt(np.maximum(squares, 0)).astype(np.float32)
+
+
 def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> CentroidGraph:
     """k-means over the sample, and each centroid's links to its nearest and to some random others."""
     rng = np.random.default_rng(5)
@@ -76,20 +84,56 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> CentroidGr
     return CentroidGraph(centroids, links, rng.choice(lists, math.ceil(lists**0.5), replace=False))
 
 
-def _to_lists(vectors: DataFrame, graph: CentroidGraph, steps: int, ratio: float, most: int) -> DataFrame:
-    """``vectors`` once for each list within ``ratio`` of the nearest centroid, ``most`` at most."""
+def _to_lists(vectors: DataFrame, graph: CentroidGraph, steps: int | None, ratio: float | None, most: int) -> DataFrame:
+    """``vectors`` once for each of the ``most`` nearest lists, if ``ratio`` is given only those within it of the nearest.
+
+    The centroids are those that a walk of ``steps`` meets, or all of them.
+    """
 
     def run(batch: pa.RecordBatch) -> dict:
         x = matrix(batch.column("embedding"), graph.centroids.shape[1]).astype(np.float32)
-        found = graph.distances(x, steps)
+        found = all_distances(x, graph.centroids) if steps is None else graph.distances(x, steps)
         order = np.argsort(found, axis=1, kind="stable")[:, :most]
         ranked = np.take_along_axis(found, order, axis=1)
-        rows, places = np.nonzero((ranked <= ranked[:, :1] * ratio) & np.isfinite(ranked))
+        rows, places = np.nonzero(np.isfinite(ranked) if ratio is None else (ranked <= ranked[:, :1] * ratio) & np.isfinite(ranked))
         return {"list": order[rows, places], "vec_id": batch.column("vec_id").take(pa.array(rows)), "embedding": batch.column("embedding").take(pa.array(rows))}
 
     return map_batches(vectors.select("vec_id", "embedding"), run, "list bigint, vec_id bigint, embedding array<double>")
 
 
+def _lists_to_read(vectors: DataFrame, queries: DataFrame, placed: DataFrame, graph: CentroidGraph, k: int) -> int:
+    """How many of its nearest lists a query reads, so that they hold the share ``RECALL`` of the true neighbours in a sample."""
+    sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES).select("vec_id", "embedding").toArrow().combine_chunks()
+    if not sample.num_rows:
+        return 1
+    dim = graph.centroids.shape[1]
+    asked, x = sample.column("vec_id").to_numpy(), matrix(sample.column("embedding").combine_chunks(), dim)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, scores = np.zeros((len(x), 0), np.int64), np.zeros((len(x), 0))
+        for batch in batches:
+            own, data = batch.column("vec_id").to_numpy(), matrix(batch.column("embedding"), dim)
+            new = (x**2).sum(axis=1)[:, None] + (data**2).sum(axis=1) - 2 * x @ data.T
+            new[asked[:, None] == own] = np.inf
+            ids, scores = np.hstack([ids, np.broadcast_to(own, new.shape)]), np.hstack([scores, new])
+            if scores.shape[1] > k:
+                best = np.argpartition(scores, k - 1, axis=1)[:, :k]
+                ids, scores = np.take_along_axis(ids, best, axis=1), np.take_along_axis(scores, best, axis=1)
+        rows, places = np.nonzero(np.isfinite(scores))
+        yield pa.RecordBatch.from_arrays([pa.array(asked[rows]), pa.array(ids[rows, places]), pa.array(scores[rows, places])], ["query_id", "vec_id", "score"])
+
+    near = vectors.select("vec_id", "embedding").mapInArrow(run, "query_id bigint, vec_id bigint, score double")
+    near = near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    true = best_ranked(near, [F.col("score"), F.col("vec_id")], k).select("query_id", "vec_id")
+    ranks = all_distances(x, graph.centroids).argsort(axis=1, kind="stable").argsort(axis=1) + 1
+    row = {q: i for i, q in enumerate(asked.tolist())}
+    needed: dict[tuple[int, int], int] = {}
+    for r in placed.join(F.broadcast(true), "vec_id").select("query_id", "vec_id", "list").collect():
+        pair = r["query_id"], r["vec_id"]
+        needed[pair] = min(needed.get(pair, MAX_LISTS), int(ranks[row[r["query_id"]], r["list"]]))
+    return int(np.quantile(list(needed.values()), RECALL, method="higher")) if needed else 1
+
+
 def _search(lists: DataFrame, asked: DataFrame, sizes: DataFrame, chunks: int, dim: int, k: int) -> DataFrame:
     """The ``k`` nearest of each query in each piece of the lists it reads."""
     chunk = F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).cast("int")
@@ -153,12 +197,13 @@ def nearest_neighbours(embeddings: DataFrame, k: int = 10) -> DataFrame:
         found = _search(lists, asked, sizes, chunks, dim, k).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         return best_ranked(found, order, k).select("query_id", "rank", "vec_id", "score")
 
-    found = stage(nearest(_to_lists(queries, graph, QUERY_STEPS, QUERY_RATIO, MAX_LISTS)), "neighbours_found")
+    most = _lists_to_read(vectors, queries, placed, graph, k)
+    found = stage(nearest(_to_lists(queries, graph, None, None, most)), "neighbours_found")
     full = found.filter(F.col("rank") == min(k, max(1, n - 1))).select(F.col("query_id").alias("vec_id"))
     short = stage(queries.join(full, "vec_id", "left_anti"), "short_queries")
     if short.isEmpty():
         return found
-    everywhere = short.select(F.explode(F.sequence(F.lit(0), F.lit(len(graph.centroids) - 1))).cast("bigint").alias("list"), "vec_id", "embedding")
+    everywhere = short.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(len(graph.centroids) - 1).cast("bigint"))).alias("list"), "vec_id", "embedding")
     return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").select(*found.columns).union(nearest(everywhere))
 
 

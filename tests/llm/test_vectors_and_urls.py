@@ -43,6 +43,17 @@ def test_neighbours_reach_recall(spark):
     assert len(got) == 15 and all(len(f) == 10 for f in got.values()) and sum(hits) >= 0.9 * 150
 
 
+def test_neighbours_reach_recall_over_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 20)  # 1000 lists
+    data = np.random.default_rng(2).normal(size=(20_000, 24)).astype("f4").astype(float)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<float>")
+    got = {}
+    for r in neighbours.nearest_neighbours(table).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    hits = [len(f & set(expected(np.linalg.norm(data - data[q], axis=1), q))) for q, f in got.items()]
+    assert len(got) == 200 and sum(hits) >= 0.97 * 2000
+
+
 def test_searches_of_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 0.0])], "vec_id long, embedding array<float>")
     assert [r["vec_id"] for r in neighbours.nearest_neighbours(few).collect()] == [1]
