@@ -15,6 +15,8 @@ checkpoint carries that state across restarts.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from shopframe.session import configure, lasting_dir
 from shopframe.sources.tables import RAW_SCHEMAS
 
 EVENTS = "store_order_events"
+FILE_SCHEMA = "path string, size bigint, modified bigint"
 ACCEPTED_TYPES = ("paid", "access_granted")
 
 
@@ -109,14 +112,52 @@ def accepted_counts(spark: SparkSession, feed: DataFrame, state_dir: str) -> Dat
     return spark.read.parquet(table)
 
 
+def _feed_files(spark: SparkSession, folder: str) -> set[tuple[str, int, int]]:
+    """Path, size and modification time of each file that the event table of ``folder`` consists of."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{EVENTS}.parquet")
+    found, files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True), set()
+    while found.hasNext():
+        file = found.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            files.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return files
+
+
+def _note_files(spark: SparkSession, state_dir: str, files: set[tuple[str, int, int]]) -> None:
+    if files:
+        spark.createDataFrame(sorted(files), FILE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/files")
+
+
+def run_feed(spark: SparkSession, job: str, data_dir: str, run: Callable[[SparkSession, DataFrame, str], DataFrame]) -> DataFrame:
+    """``run`` over the event table of ``data_dir``, resuming the last run if files were only added since.
+
+    A file stream never reads a path twice. So once a file that was read has changed or gone, the table is
+    read anew into a new state folder.
+    """
+    base = lasting_dir(spark, job, data_dir)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/*/files/_SUCCESS")
+    states = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    state_dir = max((s.getPath().getParent().getParent().toString() for s in states), default=None)
+    files = _feed_files(spark, data_dir)
+    known = {tuple(r) for r in spark.read.schema(FILE_SCHEMA).parquet(f"{state_dir}/files").collect()} if state_dir else set()
+    if state_dir is None or not known <= files:
+        state_dir, known = f"{base}/{time.time_ns():020d}", set()
+    _note_files(spark, state_dir, files - known)
+    result = run(spark, event_feed(spark, data_dir), state_dir)
+    # Files that came after the first look may have been read too.
+    paths = {path for path, _, _ in files}
+    _note_files(spark, state_dir, {f for f in _feed_files(spark, data_dir) if f[0] not in paths})
+    return result
+
+
 # Jobs over a data folder --------------------------------------------------------------
 
 
 def event_journal_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event table into its journal, once per event id; a later run goes on with new files."""
-    return ingest_journal(spark, event_feed(spark, data_dir), lasting_dir(spark, "event_journal_stream_ingest", data_dir))
+    return run_feed(spark, "event_journal_stream_ingest", data_dir, ingest_journal)
 
 
 def accepted_event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event table into per-order accepted-event counts; a later run goes on with new files."""
-    return accepted_counts(spark, event_feed(spark, data_dir), lasting_dir(spark, "accepted_event_counts_stream", data_dir))
+    return run_feed(spark, "accepted_event_counts_stream", data_dir, accepted_counts)

@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,6 +165,33 @@ def test_stream_ingest_matches_batch_and_survives_restart(spark, folder):
     assert counts == model
 
 
+def test_streams_read_a_replaced_event_file_again(spark, sf0001, tmp_path):
+    events = pq.read_table(os.path.join(sf0001, "store_order_events.parquet"))
+    half = events.num_rows // 2
+    file = tmp_path / "store_order_events.parquet"
+    for part in (events.slice(0, half), events.slice(half), events):
+        pq.write_table(part, file)
+        fresh = journal.event_feed(spark, str(tmp_path))
+        for job, run in ((journal.event_journal_stream_ingest, journal.ingest_journal), (journal.accepted_event_counts_stream, journal.accepted_counts)):
+            want = sorted(map(str, run(spark, fresh, tempfile.mkdtemp(prefix="shopframe-stream-")).collect()))
+            assert want and sorted(map(str, job(spark, str(tmp_path)).collect())) == want
+            assert sorted(map(str, job(spark, str(tmp_path)).collect())) == want
+
+
+def test_streams_resume_when_files_are_added(spark, sf0001, tmp_path):
+    events = pq.read_table(os.path.join(sf0001, "store_order_events.parquet"))
+    half = events.num_rows // 2
+    folder = tmp_path / "store_order_events.parquet"
+    folder.mkdir()
+    states = set()
+    for name, part in (("a", events.slice(0, half)), ("b", events.slice(half))):
+        pq.write_table(part, folder / f"{name}.parquet")
+        got = journal.event_journal_stream_ingest(spark, str(tmp_path))
+        states.add(got.inputFiles()[0].split("/journal/")[0])
+    whole = journal.event_journal_stream_ingest(spark, sf0001)
+    assert len(states) == 1 and sorted(r.id for r in got.collect()) == sorted(r.id for r in whole.collect())
+
+
 def test_sequential_ids_across_buckets(spark):
     df = spark.createDataFrame([(k,) for k in [5, 1, 99, 1000, 7, 42, 43, 10**12]], "k long")
     got = {r.k: r.id for r in sequential_ids(df, "k", "id", 100, rows_per_bucket=2).collect()}
