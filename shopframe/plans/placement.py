@@ -334,12 +334,16 @@ def placed_shop(spark: SparkSession, data_dir: str, as_of: dt.datetime = PLACED_
     return PlacedShop(spark, data_dir, newest_version(spark, PLACEMENT_JOB, key))
 
 
-def low_stock(before: DataFrame, after: DataFrame, reorder_level: int = 10) -> DataFrame:
-    """Products of ``after`` with less stock than ``reorder_level``, and their stock in ``before``."""
-    return after.filter(F.col("stock_quantity") < reorder_level).select(
-        "id", "sku", "title", F.col("stock_quantity").alias("stock_after")
-    ).join(before.select("id", F.col("stock_quantity").alias("stock_before")), "id").select(
-        "id", "sku", "title", "stock_before", "stock_after")
+def low_stock(before: DataFrame, after: DataFrame, placed_lines: DataFrame, reorder_level: int = 20) -> DataFrame:
+    """Products of ``after`` with less stock than ``reorder_level``, their stock in ``before`` and what ``placed_lines`` took."""
+    reserved = placed_lines.groupBy(F.col("product_id").alias("id")).agg(F.sum("quantity").alias("reserved"))
+    return (
+        after.filter(F.col("stock_quantity") < reorder_level)
+        .select("id", "sku", "title", F.col("stock_quantity").alias("stock_after"))
+        .join(before.select("id", F.col("stock_quantity").alias("stock_before")), "id")
+        .join(reserved, "id", "left")
+        .select("id", "sku", "title", "stock_before", F.coalesce("reserved", F.lit(0)).cast("bigint").alias("reserved"), "stock_after")
+    )
 
 
 # Jobs over a data folder --------------------------------------------------------------
@@ -371,8 +375,9 @@ def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_after_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products to reorder: placing all requests leaves fewer than 10 of them in stock."""
-    return low_stock(Shop(spark, data_dir).products, placed_shop(spark, data_dir).products)
+    """Products to reorder: placing all requests leaves fewer than 20 of them in stock."""
+    after = placed_shop(spark, data_dir)
+    return low_stock(Shop(spark, data_dir).products, after.products, after.output("order_items"))
 
 
 def decrement_stock(spark: SparkSession, data_dir: str) -> DataFrame:

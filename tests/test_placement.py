@@ -185,8 +185,8 @@ def test_a_second_run_places_nothing_and_later_jobs_see_the_first(spark, sf0001)
 
     sold = {r.product_id: r.n for r in after.items.filter(F.col("order_id").isin(placed)).groupBy("product_id").agg(F.sum("quantity").alias("n")).collect()}
     stock = {r.id: r.stock_quantity for r in before.products.select("id", "stock_quantity").collect()}
-    want = {(i, n, n - sold.get(i, 0)) for i, n in stock.items() if n - sold.get(i, 0) < 10}
-    assert {(r.id, r.stock_before, r.stock_after) for r in placement.stock_after_placement(spark, sf0001).collect()} == want
+    want = {(i, n, sold.get(i, 0), n - sold.get(i, 0)) for i, n in stock.items() if n - sold.get(i, 0) < 20}
+    assert {(r.id, r.stock_before, r.reserved, r.stock_after) for r in placement.stock_after_placement(spark, sf0001).collect()} == want
 
     order = after.orders.filter(F.col("id") == min(placed)).first()
     mine = order_history(after).filter(F.col("order_id") == order.id).first()
