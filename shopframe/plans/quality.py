@@ -235,9 +235,9 @@ def _key_expr(col: str, collated: bool) -> Column:
     return text.ci_ai(col) if collated else F.col(col)
 
 
-def _duplicated(keyed: DataFrame, value: str) -> DataFrame:
-    """Groups of ``keyed`` (table, key, <value>, id, shown) holding a value more than once."""
-    group = ["table", "key", value]
+def _duplicated(keyed: DataFrame) -> DataFrame:
+    """Groups of ``keyed`` (table, key, value, id, shown) holding a value more than once."""
+    group = ["table", "key", "value"]
     dup = keyed.groupBy(*group).agg(F.count("*").alias("rows")).filter("rows > 1").drop("rows")
     held = keyed.join(dup, group, "left_semi")
     return held.groupBy(*group).agg(
@@ -247,15 +247,23 @@ def _duplicated(keyed: DataFrame, value: str) -> DataFrame:
     ).select("table", "key", "key_value", "rows", "ids")
 
 
-def unique_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Key values held by more than one row, with the ids holding them.
+def _repeats(keyed: DataFrame) -> DataFrame:
+    """(table, id, rule) for all rows of ``keyed`` but one with the smallest id of each duplicated value.
 
-    Every key of every table becomes rows of a keyed table
-    ``(table, key, value, id, shown)``: text keys compare under the shop
-    collation, other keys by their exact text (two keyed tables, so the large
-    id keys keep hash aggregation). One grouped count per keyed table (a
-    partial aggregate) finds the duplicated values, and only their rows are
-    gathered into id lists. NULL key parts never collide.
+    The rows are joined back to their value, so those of a frequent one stay spread over many tasks.
+    """
+    group = ["table", "key", "value"]
+    dup = keyed.groupBy(*group).agg(F.count("*").alias("rows"), F.min("id").alias("first")).filter("rows > 1").drop("rows")
+    held = keyed.join(dup, group).groupBy(*group, "id", "first").count()
+    return held.filter("id > first or count > 1 and id = first").select("table", "id", F.concat(F.lit("unique:"), "key").alias("rule"))
+
+
+def keyed_rows(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Every key of every table as rows (table, key, value, id, shown).
+
+    Text keys compare under the shop collation, other keys by their exact text:
+    two keyed tables, so the large id keys keep hash aggregation. NULL key parts
+    never collide and are left out.
     """
     plain, folded = [], []
     for table, keys in UNIQUE_KEYS.items():
@@ -271,7 +279,16 @@ def unique_report(tables: dict[str, DataFrame]) -> DataFrame:
                 F.col("id"), shown.alias("shown"),
             )
             (folded if collated else plain).append(rows)
-    return _duplicated(_union(plain), "value").unionByName(_duplicated(_union(folded), "value"))
+    return _union(plain), _union(folded)
+
+
+def unique_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Key values held by more than one row, with the ids holding them.
+
+    One grouped count per keyed table (a partial aggregate) finds the duplicated
+    values, and only their rows are gathered into id lists.
+    """
+    return _union([_duplicated(rows) for rows in keyed_rows(tables)])
 
 
 def foreign_key_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -311,13 +328,10 @@ def full_report(tables: dict[str, DataFrame]) -> DataFrame:
     All rules decided by one row are evaluated in a single pass per table;
     only uniqueness and references need a shuffle.
     """
-    dup = unique_report(tables).select(
-        "table", F.explode(F.slice("ids", 2, F.lit(1 << 30))).alias("id"), F.concat(F.lit("unique:"), "key").alias("rule")
-    )
     return _union([
         rule_report(tables, row_rules()),
         foreign_key_report(tables).select("table", "id", "rule"),
-        dup,
+        *[_repeats(rows) for rows in keyed_rows(tables)],
     ]).distinct()
 
 

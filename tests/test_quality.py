@@ -2,6 +2,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import reference_models as ref
 from conftest import data_root
@@ -209,3 +210,14 @@ def test_conformance_report_is_the_union(spark, odd):
     assert set(report) == parts
     with pytest.raises(q.NonConformingData):
         q.assert_conformant(q.full_report(t))
+
+
+def test_repeated_rows_are_reported_without_gathering_their_ids(spark, sf0001):
+    t = q.raw_tables(Shop(spark, sf0001))
+    products = t["products"].orderBy("id").limit(4).localCheckpoint()
+    first, *others = sorted(r.id for r in products.collect())
+    one_sku = products.withColumn("sku", F.lit("same"))
+    for table, want in ((one_sku, set(others)), (one_sku.union(one_sku.filter(F.col("id") == first)), {first, *others})):
+        report = q.full_report({**t, "products": table})
+        assert {r.id for r in report.filter("rule = 'unique:sku'").collect()} == want
+    assert "collect_list" not in report._jdf.queryExecution().optimizedPlan().toString()
