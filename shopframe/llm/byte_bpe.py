@@ -226,50 +226,74 @@ def encode_texts(texts: list[str], words: Vocabulary) -> list[bytes]:
     return out
 
 
+def _encoded(texts: list[str | None], words: Vocabulary) -> dict:
+    """n_tokens, packed ids and packed offsets of each text."""
+    ids = encode_texts([t or "" for t in texts], words)
+    offsets = []
+    for x in ids:
+        lengths = words.lengths[np.frombuffer(x, "<u4")]
+        offsets.append((np.cumsum(lengths) - lengths).astype("<u4").tobytes())
+    return {"n_tokens": [len(x) // 4 for x in ids], "ids": ids, "offsets": offsets}
+
+
+def _decoded(packed_ids: list[bytes], packed_offsets: list[bytes], words: Vocabulary) -> list[bytes]:
+    """The bytes of each text, every token put in place by its offset."""
+    out = []
+    for packed, at in zip(packed_ids, packed_offsets, strict=True):
+        ids = np.frombuffer(packed, "<u4")
+        lengths = words.lengths[ids]
+        source = np.repeat(words.offsets[ids] - np.frombuffer(at, "<u4"), lengths)
+        out.append(words.bytes[source + np.arange(len(source))].tobytes())
+    return out
+
+
+def _content(rank_file: str) -> bytes:
+    with open(rank_file, "rb") as file:
+        return file.read()
+
+
 def encode(rows: DataFrame, rank_file: str) -> DataFrame:
     """Per row of (doc_id, text): doc_id, n_tokens, ``ids`` and ``offsets``.
 
     Ids and the tokens' offsets in the text's UTF-8 bytes are packed as little-endian unsigned 32-bit
     integers. Special tokens are ordinary text. A null text is empty and has no tokens.
     """
-    with open(rank_file, "rb") as file:
-        content = file.read()
+    content = _content(rank_file)
 
     def run(batch: pa.RecordBatch) -> dict:
-        words = vocabulary(content)
-        ids = encode_texts([t or "" for t in batch.column("text").to_pylist()], words)
-        offsets = []
-        for x in ids:
-            lengths = words.lengths[np.frombuffer(x, "<u4")]
-            offsets.append((np.cumsum(lengths) - lengths).astype("<u4").tobytes())
-        return {"doc_id": batch.column("doc_id"), "n_tokens": [len(x) // 4 for x in ids], "ids": ids, "offsets": offsets}
+        return {"doc_id": batch.column("doc_id")} | _encoded(batch.column("text").to_pylist(), vocabulary(content))
 
     return map_batches(rows.select("doc_id", "text"), run, "doc_id bigint, n_tokens bigint, ids binary, offsets binary")
 
 
 def decode(rows: DataFrame, rank_file: str) -> DataFrame:
     """``decoded``, the bytes of each row's ``ids``, put in place by its ``offsets``; doc_id, n_tokens and ids stay."""
-    with open(rank_file, "rb") as file:
-        content = file.read()
+    content = _content(rank_file)
 
     def run(batch: pa.RecordBatch) -> dict:
-        words, out = vocabulary(content), []
-        for packed, at in zip(batch.column("ids").to_pylist(), batch.column("offsets").to_pylist(), strict=True):
-            ids = np.frombuffer(packed, "<u4")
-            lengths = words.lengths[ids]
-            source = np.repeat(words.offsets[ids] - np.frombuffer(at, "<u4"), lengths)
-            out.append(words.bytes[source + np.arange(len(source))].tobytes())
-        return {n: batch.column(n) for n in ("doc_id", "n_tokens", "ids")} | {"decoded": out}
+        decoded = _decoded(batch.column("ids").to_pylist(), batch.column("offsets").to_pylist(), vocabulary(content))
+        return {n: batch.column(n) for n in ("doc_id", "n_tokens", "ids")} | {"decoded": decoded}
 
     return map_batches(rows.select("doc_id", "n_tokens", "ids", "offsets"), run, "doc_id bigint, n_tokens bigint, ids binary, decoded binary")
 
 
+def round_trip(rows: DataFrame, rank_file: str) -> DataFrame:
+    """``encode`` and ``decode`` in one Python worker: doc_id, n_tokens, ids and the ``decoded`` bytes."""
+    content = _content(rank_file)
+
+    def run(batch: pa.RecordBatch) -> dict:
+        words = vocabulary(content)
+        encoded = _encoded(batch.column("text").to_pylist(), words)
+        return {"doc_id": batch.column("doc_id")} | encoded | {"decoded": _decoded(encoded["ids"], encoded["offsets"], words)}
+
+    return map_batches(rows.select("doc_id", "text"), run, "doc_id bigint, n_tokens bigint, ids binary, decoded binary")
+
+
 def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
 def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the bytes they decode to."""
-    path = default_rank_file()
-    return decode(encode(read(spark, data_dir, "documents"), path), path).select(
+    return round_trip(read(spark, data_dir, "documents"), default_rank_file()).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
