@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 from shopframe.functions import text
 from shopframe.operators.tables import update_where
 from shopframe.session import fresh_dir
+from shopframe.sources.sinks import folder_key, publish, read_published
 from shopframe.sources import text_files as tf
 from shopframe.sources.tables import Shop
 
 USERS_TABLE = "load_data_users"
 
 
-def load_users(lines: DataFrame, table: str = USERS_TABLE) -> DataFrame:
+def load_users(lines: DataFrame, table: str = USERS_TABLE, key: str = "any") -> DataFrame:
     """Load the (file_name, line) rows of files named ``<table>.*`` as (email, city) into that table.
 
-    Returns the written table.
+    Returns the written table, the new version that ``newest_version`` finds under the table's name and ``key``.
     """
     spark = lines.sparkSession
     users = tf.user_rows(lines.filter(tf.target_table(F.col("file_name")) == table)).select("email", "city")
-    out = f"{fresh_dir(spark, 'load_users_csv')}/{table}"
-    users.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return read_published(spark, publish(spark, table, {table: users}, key)[table])
 
 
 def import_by_file(lines: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def _user_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_users_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table loaded from its CSV files."""
-    return load_users(_user_files(spark, data_dir))
+    return load_users(_user_files(spark, data_dir), key=folder_key(data_dir))
 
 
 def import_csv_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopframe.functions import text
 from shopframe.plans.quality import SOURCE
-from shopframe.sources.sinks import publish, read_published
+from shopframe.sources.sinks import publish, read_published, stage
 from shopframe.sources.tables import Shop
 
 REKEY_OFFSET = 10**15
@@ -78,6 +78,29 @@ def rekey_customers(shop: Shop, offset: int = REKEY_OFFSET) -> tuple[DataFrame,
     return changed, {"customers": customers, "orders": orders}
 
 
+def merge_accounts(customers: DataFrame, orders: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Fold accounts whose emails are equal under the shop collation into the one with the lowest id.
+
+    Returns a row per kept account and the next versions of both tables. The kept account gets all points and orders;
+    its other columns stay. Accounts without an email are nobody's duplicate.
+    """
+    kept = customers.filter("email is not null").groupBy(text.ci_ai("email").alias("address")).agg(F.min("id").alias("kept_id"))
+    accounts = stage(
+        customers.select("id", text.ci_ai("email").alias("address"), "loyalty_points").join(kept, "address", "left")
+        .select("id", F.coalesce("kept_id", "id").alias("kept_id"), "loyalty_points"), "merged_accounts")
+    owned = orders.groupBy(F.col("customer_id").alias("id")).agg(F.count("*").alias("orders"))
+    sums = accounts.join(owned, "id", "left").groupBy(F.col("kept_id").alias("id")).agg(
+        (F.count("*") - 1).alias("merged_accounts"), F.sum("loyalty_points").cast("bigint").alias("points"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders_count"))
+    sums = stage(sums, "account_sums")
+    next_customers = customers.join(sums.select("id", "points"), "id").withColumn("loyalty_points", F.col("points")).select(customers.columns)
+    moved = accounts.filter("id != kept_id").select(F.col("id").alias("customer_id"), "kept_id")
+    next_orders = orders.join(moved, "customer_id", "left").withColumn("customer_id", F.coalesce("kept_id", "customer_id")).select(orders.columns)
+    report = next_customers.select("id", "email").join(sums, "id").select(
+        "id", "email", "merged_accounts", F.col("points").alias("loyalty_points"), "orders_count")
+    return report, {"customers": next_customers, "orders": next_orders}
+
+
 # Jobs over a data folder --------------------------------------------------------------
 
 
@@ -93,3 +116,11 @@ def rekey_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     changed, tables = rekey_customers(Shop(spark, data_dir))
     paths = publish(spark, "rekey_cascade", {**tables, "changed_orders": changed})
     return read_published(spark, paths["changed_orders"])
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge accounts that share an email and publish customers and orders without the duplicates."""
+    shop = Shop(spark, data_dir)
+    report, tables = merge_accounts(shop.customers, shop.orders)
+    paths = publish(spark, "merge_duplicate_customers", {**tables, "merged_customers": report})
+    return read_published(spark, paths["merged_customers"])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shopframe.functions import ip
 from shopframe.functions import json as js
-from shopframe.functions.money import loyalty_points
+from shopframe.functions.money import line_total, loyalty_points
 from shopframe.operators.allocation import allocate
 from shopframe.operators.ids import sequential_ids
 from shopframe.operators.prefix import exclusive_running_sums
@@ -346,6 +346,25 @@ def low_stock(before: DataFrame, after: DataFrame, placed_lines: DataFrame, reor
     )
 
 
+def placed_orders(placed: PlacedShop) -> DataFrame:
+    """Each order that a placement added, with its lines and journal entry as they were published.
+
+    Only what this placement wrote counts, so older lines and events that carry the same order id by mistake are left out.
+    """
+    total = line_total(F.col("quantity"), F.col("unit_price"), F.col("discount_percent"))
+    lines = placed.output("order_items").groupBy("order_id").agg(
+        F.count("*").alias("lines_count"), F.sum("quantity").cast("bigint").alias("units"), F.sum(total).cast("decimal(22,2)").alias("lines_total"))
+    amount = F.try_variant_get(F.try_parse_json("payload"), "$.total_amount", "decimal(12,2)")
+    events = placed.output("order_events").groupBy("order_id").agg(F.count("*").alias("events_count"), F.max(amount).alias("event_total"))
+    orders = placed.output("orders").select(F.col("id").alias("order_id"), "customer_id", "status", "total_amount")
+    none = lambda name: F.coalesce(name, F.lit(0).cast("bigint")).alias(name)
+    return (
+        placed.output("receipts").filter("order_id is not null").select("request_id", "order_id")
+        .join(orders, "order_id").join(lines, "order_id", "left").join(events, "order_id", "left")
+        .select("request_id", "order_id", "customer_id", "status", "total_amount", none("lines_count"), none("units"), "lines_total", none("events_count"), "event_total")
+    )
+
+
 # Jobs over a data folder --------------------------------------------------------------
 
 
@@ -380,6 +399,11 @@ def stock_after_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     return low_stock(Shop(spark, data_dir).products, after.products, after.output("order_items"))
 
 
+def placement_readback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders of the latest finished placement, read back from what it published."""
+    return placed_orders(placed_shop(spark, data_dir))
+
+
 def decrement_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guarded stock decrement by total basket demand, with the changed flag."""
     shop = Shop(spark, data_dir)

@@ -38,6 +38,11 @@ def inputs_key(*tables: DataFrame, parameters: str = "") -> str:
     return hashlib.sha256(f"{parameters}\n{tuple(digest)}".encode()).hexdigest()[:32]
 
 
+def folder_key(data_dir: str) -> str:
+    """A name for the data folder, for outputs that a later run over the same folder replaces."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:32]
+
+
 def newest_version(spark: SparkSession, job: str, key: str) -> str | None:
     """The folder of the latest complete version that ``publish`` wrote for the job and key."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{job_dir(spark, job)}/{key}/*/{MANIFEST}/_SUCCESS")
@@ -45,10 +50,14 @@ def newest_version(spark: SparkSession, job: str, key: str) -> str | None:
     return max((f.getPath().getParent().getParent().toString() for f in found), default=None)
 
 
-def publish(spark: SparkSession, job: str, outputs: dict[str, DataFrame], key: str = "any") -> dict[str, str]:
-    """Write every output as a new version for ``key``, then its manifest; returns the table paths."""
+def publish(spark: SparkSession, job: str, outputs: dict[str, DataFrame], key: str = "any",
+            partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
+    """Write every output as a new version for ``key``, then its manifest; returns the table paths.
+
+    ``partition_by`` names the columns that an output's folders are split by.
+    """
     base = f"{job_dir(spark, job)}/{key}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    paths = {name: write_parquet(df, f"{base}/{name}") for name, df in outputs.items()}
+    paths = {name: write_parquet(df, f"{base}/{name}", (partition_by or {}).get(name)) for name, df in outputs.items()}
     manifest = spark.createDataFrame(sorted(paths.items()), "table string, path string")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{base}/{MANIFEST}")
     return paths
