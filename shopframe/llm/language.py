@@ -7,17 +7,17 @@ closely related languages are only ever compared with each other.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopframe.llm.quality import held_out
 from shopframe.llm.tables import map_batches, read
+from shopframe.sources.sinks import stage
 
 #: Language codes by family; a code that is not listed is a family of its own.
 FAMILIES = {
@@ -29,7 +29,6 @@ UNKNOWN = "und"
 #: Texts that a model learns from at most, shared equally by the languages.
 TRAINING_TEXTS = 4000
 DIMENSIONS = 4096
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def family(lang: str) -> str:
@@ -68,7 +67,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and how sure it is, from 0 to 1."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         x = text_vector(text)
         margins = {name: float(w @ x) for name, w in self.families.items()}
@@ -91,17 +90,18 @@ def fit_languages(documents: DataFrame, training_texts: int = TRAINING_TEXTS) ->
     Of each language those lowest by a hash of their id and text are used, whole. Only their vectors come
     to the driver, ``training_texts`` at most.
     """
+    place = F.xxhash64("doc_id", "text").alias("place")
     known = documents.filter(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")) & F.col("text").rlike(r"\p{L}"))
-    place = F.xxhash64("doc_id", "text")
-    languages = sorted(r[0] for r in known.select("lang").distinct().collect())
+    places = stage(known.select("lang", place).distinct(), "language_places")
+    languages = sorted(r[0] for r in places.select("lang").distinct().collect())
     if not languages:
         return LanguageModel({}, {}, [])
-    each = max(1, training_texts // len(languages))
-    chosen = None
-    for lang in languages:
-        some = known.filter(F.col("lang") == lang).select("lang", place.alias("place")).orderBy("place").limit(each)
-        chosen = some if chosen is None else chosen.union(some)
-    rows = known.select("lang", "text", place.alias("place")).join(F.broadcast(chosen.distinct()), ["lang", "place"])
+    # The lowest of each share of a language first, so that a frequent language is ranked by many tasks.
+    chosen = places.withColumn("share", F.pmod("place", F.lit(64)))
+    for keys in (["lang", "share"], ["lang"]):
+        chosen = chosen.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("place"))).filter(
+            F.col("rank") <= max(1, training_texts // len(languages)))
+    rows = known.select("lang", "text", place).join(F.broadcast(chosen.select("lang", "place")), ["lang", "place"])
 
     def vectors(batch: pa.RecordBatch) -> dict:
         return {"lang": batch.column("lang"), "place": batch.column("place"),

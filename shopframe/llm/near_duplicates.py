@@ -8,7 +8,8 @@
    collide by chance. Pairs far below the limit go; all others are confirmed on the full sets.
 4. Links join into components. Nodes of a bucket that still lie in different components are then
    compared too, so no link between two components is missed; pairs within one add nothing. Where one
-   component has many members in the bucket, the others are compared with it part by part.
+   component has many members in the bucket, or many small ones meet there, they are compared part by
+   part and only links are written: texts that share a template make many pairs, but few links.
 
 A pair at the similarity limit of 0.8 shares no band with a probability of 5e-8. Sets are told apart by
 a 64-bit hash, so n different sets hold about n^2 / 2^65 pairs taken for equal.
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.llm.tables import map_batches, read
-from shopframe.operators.components import connected_components
+from shopframe.llm.components import connected_components
 from shopframe.sources.sinks import stage
 
 #: Words in a shingle and least similarity, in percent, for general use.
@@ -38,8 +39,12 @@ _LANES = 64 // LANE_BITS  # of one long
 ESTIMATE_MARGIN = 20
 #: Partners of one node that are confirmed by one task.
 PARTNERS_PER_TASK = 500
+#: Nodes that ask one part of a group in one task.
+ASKERS_PER_TASK = 2000
 #: Members of one component in a bucket from which on others ask the component, not each member.
 CROWD = 4
+#: Members of small components in a bucket up to which they are compared pair by pair.
+PAIRED = 32
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -142,26 +147,30 @@ def _shingle_sets(wanted: DataFrame, documents: DataFrame, nodes: DataFrame, wor
 
 
 def _links_to_groups(groups: DataFrame, asked: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """(hub, node): for each asking node one similar enough member of the group it asks, per part, if there is any.
+    """(hub, node) rows that join each asking node with all members of the group it asks that are similar enough.
 
-    ``groups`` has group and node, ``asked`` group and node. A group is split into parts of bounded size.
-    A task holds the sets of one part, indexed by shingle, and the askers pass by one at a time; pairs are
-    counted in place and never become rows.
+    ``groups`` has group and node, ``asked`` group and node; a node may ask its own group. Members and askers are split
+    into parts of bounded size. A task holds the sets of one part, indexed by shingle, and its askers pass by one at a
+    time; pairs are counted in place and never become rows. Members that are joined already need one link together, so a
+    task returns no more links than it reads rows.
     """
-    sizes = stage(groups.groupBy("group").agg(F.ceil(F.count("*") / PARTNERS_PER_TASK).alias("parts")), "group_sizes")
-    members = groups.join(sizes, "group").select("group", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node", F.lit(0).alias("role"))
-    askers = asked.join(sizes, "group").select("group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", F.lit(1).alias("role"))
+    parts = lambda rows, name, size: rows.groupBy("group").agg(F.ceil(F.count("*") / size).alias(name))
+    sizes = stage(parts(groups, "parts", PARTNERS_PER_TASK).join(parts(asked, "turns", ASKERS_PER_TASK), "group"), "group_sizes")
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+    one = lambda count: F.pmod(F.xxhash64("node"), count)
+    members = groups.join(sizes, "group").select("group", one("parts").alias("part"), every("turns").alias("turn"), "node", F.lit(0).alias("role"))
+    askers = asked.join(sizes, "group").select("group", every("parts").alias("part"), one("turns").alias("turn"), "node", F.lit(1).alias("role"))
     dealt = (
-        members.union(askers).join(sets, "node").select("group", "part", "role", "node", "shingles")
-        .repartition("group", "part").sortWithinPartitions("group", "part", "role")
+        members.union(askers).join(sets, "node").select("group", "part", "turn", "role", "node", "shingles")
+        .repartition("group", "part", "turn").sortWithinPartitions("group", "part", "turn", "role")
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, held, index = None, [], None
         for batch in batches:
             found: list[tuple[int, int]] = []
-            for group, part, role, node, shingles in zip(*(batch.column(n) for n in ("group", "part", "role", "node", "shingles")), strict=True):
-                if at != (place := (group.as_py(), part.as_py())):
+            for *place, role, node, shingles in zip(*(batch.column(n) for n in ("group", "part", "turn", "role", "node", "shingles")), strict=True):
+                if at != (place := [p.as_py() for p in place]):
                     at, held, index = place, [], None
                 own = np.frombuffer(shingles.as_buffer(), np.uint64)
                 if role.as_py() == 0:
@@ -173,15 +182,17 @@ def _links_to_groups(groups: DataFrame, asked: DataFrame, sets: DataFrame, min_p
                     sizes = np.array([len(x) for _, x in held])
                     every = np.concatenate([x for _, x in held])
                     order = np.argsort(every, kind="stable")
-                    index = every[order], np.repeat(np.arange(len(held)), sizes)[order], sizes
-                every, owners, sizes = index
+                    index = every[order], np.repeat(np.arange(len(held)), sizes)[order], sizes, np.arange(len(held))
+                every, owners, sizes, joined = index
                 first, last = np.searchsorted(every, own, "left"), np.searchsorted(every, own, "right")
                 lengths = last - first
                 places = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
                 common = np.bincount(owners[places], minlength=len(held))
-                linked = 100 * common >= min_percent * (sizes + len(own) - common)
-                if linked.any():
-                    found.append((held[int(linked.argmax())][0], node.as_py()))
+                linked = np.flatnonzero(100 * common >= min_percent * (sizes + len(own) - common))
+                if len(linked):
+                    groups_met, one_of_each = np.unique(joined[linked], return_index=True)
+                    found += [(held[i][0], node.as_py()) for i in linked[one_of_each].tolist() if held[i][0] != node.as_py()]
+                    joined[np.isin(joined, groups_met)] = groups_met[0]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["hub", "node"])
 
     return dealt.mapInArrow(search, "hub bigint, node bigint")
@@ -252,8 +263,14 @@ def _links(documents: DataFrame, sets: DataFrame, words: int, min_percent: int)
     asked = stage(open_.join(crowds, "band").filter((F.col("component") != F.col("group")) & smaller).select("group", "node").distinct(), "asked_groups")
     groups = stage(parts.select(F.col("component").alias("group"), "node").join(asked.select("group").distinct(), "group"), "crowded_groups")
 
+    # A bucket of many small components is a group that its own members ask: most of its pairs may be no links.
+    few = open_.filter(F.col("n") < CROWD)
+    wide = stage(few.groupBy("band").count().filter(F.col("count") > PAIRED).select("band"), "wide_buckets")
+    neighbours = stage(few.join(wide, "band").select(F.col("band").alias("group"), "node"), "wide_members")
+    groups, asked = groups.union(neighbours), asked.union(neighbours)
+
     # Few against few: single pairs.
-    few = open_.filter(F.col("n") < CROWD).join(nodes.select("node", "lanes", "bands"), "node")
+    few = few.join(wide, "band", "left_anti").join(nodes.select("node", "lanes", "bands"), "node")
     a, b = few.alias("a"), few.alias("b")
     across = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
                     & (_estimate(F.col("a.lanes"), F.col("b.lanes")) >= least)

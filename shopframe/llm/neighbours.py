@@ -3,9 +3,9 @@
 Centroids are fitted to a bounded sample and linked into a neighbour graph that every task holds in
 memory. Walking this graph finds the centroids near a vector. Each vector goes to the list of its
 nearest centroid, and also to others almost as near, so that rows at a border are found from both sides.
-Long lists are split into pieces of bounded size. A query reads the lists with the nearest centroids: few
-where the data has clusters, more where it has none. How many is measured: some queries are answered exactly,
-and the lists that hold their neighbours tell the number.
+Long lists are split into pieces of bounded size. A query walks the graph too, and reads the lists whose centroids are
+within a ratio of the nearest distance: few where the data has clusters, more where it has none. How far it walks and
+the ratio are measured: some queries are answered exactly, and the lists that hold their neighbours tell both.
 """
 
 from __future__ import annotations
@@ -59,13 +59,6 @@ class CentroidGraph:
         return found
 
 
-def all_distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """Distances from each row to every centroid."""
-    x = x.astype(np.float64)
-    squares = (x**2).sum(axis=1)[:, None] + (centroids.astype(np.float64) ** 2).sum(axis=1) - 2 * x @ centroids.T
-    return np.sqrt(np.maximum(squares, 0)).astype(np.float32)
-
-
 def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> CentroidGraph:
     """k-means over the sample, and each centroid's links to its nearest and to some random others."""
     rng = np.random.default_rng(5)
@@ -84,28 +77,25 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> CentroidGr
     return CentroidGraph(centroids, links, rng.choice(lists, math.ceil(lists**0.5), replace=False))
 
 
-def _to_lists(vectors: DataFrame, graph: CentroidGraph, steps: int | None, ratio: float | None, most: int) -> DataFrame:
-    """``vectors`` once for each of the ``most`` nearest lists, if ``ratio`` is given only those within it of the nearest.
-
-    The centroids are those that a walk of ``steps`` meets, or all of them.
-    """
+def _to_lists(vectors: DataFrame, graph: CentroidGraph, steps: int, ratio: float, most: int) -> DataFrame:
+    """``vectors`` once for each of the ``most`` nearest lists that a walk of ``steps`` meets and that are within ``ratio`` of the nearest."""
 
     def run(batch: pa.RecordBatch) -> dict:
         x = matrix(batch.column("embedding"), graph.centroids.shape[1]).astype(np.float32)
-        found = all_distances(x, graph.centroids) if steps is None else graph.distances(x, steps)
+        found = graph.distances(x, steps)
         order = np.argsort(found, axis=1, kind="stable")[:, :most]
         ranked = np.take_along_axis(found, order, axis=1)
-        rows, places = np.nonzero(np.isfinite(ranked) if ratio is None else (ranked <= ranked[:, :1] * ratio) & np.isfinite(ranked))
+        rows, places = np.nonzero((ranked <= ranked[:, :1] * ratio) & np.isfinite(ranked))
         return {"list": order[rows, places], "vec_id": batch.column("vec_id").take(pa.array(rows)), "embedding": batch.column("embedding").take(pa.array(rows))}
 
     return map_batches(vectors.select("vec_id", "embedding"), run, "list bigint, vec_id bigint, embedding array<double>")
 
 
-def _lists_to_read(vectors: DataFrame, queries: DataFrame, placed: DataFrame, graph: CentroidGraph, k: int) -> int:
-    """How many of its nearest lists a query reads, so that they hold the share ``RECALL`` of the true neighbours in a sample."""
+def _query_reach(vectors: DataFrame, queries: DataFrame, placed: DataFrame, graph: CentroidGraph, k: int) -> tuple[int, float]:
+    """How many steps a query walks, and up to which distance ratio it reads lists, to find the share ``RECALL`` of the true neighbours in a sample."""
     sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES).select("vec_id", "embedding").toArrow().combine_chunks()
     if not sample.num_rows:
-        return 1
+        return STEPS, 1.0
     dim = graph.centroids.shape[1]
     asked, x = sample.column("vec_id").to_numpy(), matrix(sample.column("embedding").combine_chunks(), dim)
 
@@ -125,13 +115,19 @@ def _lists_to_read(vectors: DataFrame, queries: DataFrame, placed: DataFrame, gr
     near = vectors.select("vec_id", "embedding").mapInArrow(run, "query_id bigint, vec_id bigint, score double")
     near = near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     true = best_ranked(near, [F.col("score"), F.col("vec_id")], k).select("query_id", "vec_id")
-    ranks = all_distances(x, graph.centroids).argsort(axis=1, kind="stable").argsort(axis=1) + 1
     row = {q: i for i, q in enumerate(asked.tolist())}
-    needed: dict[tuple[int, int], int] = {}
-    for r in placed.join(F.broadcast(true), "vec_id").select("query_id", "vec_id", "list").collect():
-        pair = r["query_id"], r["vec_id"]
-        needed[pair] = min(needed.get(pair, MAX_LISTS), int(ranks[row[r["query_id"]], r["list"]]))
-    return int(np.quantile(list(needed.values()), RECALL, method="higher")) if needed else 1
+    held = [(r["query_id"], r["vec_id"], r["list"]) for r in placed.join(F.broadcast(true), "vec_id").select("query_id", "vec_id", "list").collect()]
+    steps = STEPS
+    while True:
+        found = graph.distances(x.astype(np.float32), steps)
+        ratios = found / np.maximum(found.min(axis=1, keepdims=True), 1e-30)
+        needed: dict[tuple[int, int], float] = {}
+        for query, vector, place in held:
+            needed[query, vector] = min(needed.get((query, vector), math.inf), float(ratios[row[query], place]))
+        ratio = float(np.quantile(list(needed.values()), RECALL, method="higher")) if needed else 1.0
+        if ratio < math.inf or steps >= len(graph.centroids):
+            return steps, ratio * (1 + 1e-6)
+        steps *= 2
 
 
 def _search(lists: DataFrame, asked: DataFrame, sizes: DataFrame, chunks: int, dim: int, k: int) -> DataFrame:
@@ -197,8 +193,8 @@ def nearest_neighbours(embeddings: DataFrame, k: int = 10) -> DataFrame:
         found = _search(lists, asked, sizes, chunks, dim, k).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         return best_ranked(found, order, k).select("query_id", "rank", "vec_id", "score")
 
-    most = _lists_to_read(vectors, queries, placed, graph, k)
-    found = stage(nearest(_to_lists(queries, graph, None, None, most)), "neighbours_found")
+    steps, ratio = _query_reach(vectors, queries, placed, graph, k)
+    found = stage(nearest(_to_lists(queries, graph, steps, ratio, len(graph.centroids))), "neighbours_found")
     full = found.filter(F.col("rank") == min(k, max(1, n - 1))).select(F.col("query_id").alias("vec_id"))
     short = stage(queries.join(full, "vec_id", "left_anti"), "short_queries")
     if short.isEmpty():

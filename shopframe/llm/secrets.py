@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import bisect
 import codecs
+import hashlib
 import re
 import string
 import zlib
@@ -43,8 +44,8 @@ BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Between the lines of wrapped base64, which may be indented, and its last line; that is not the dashes below a PEM block.
 LINE_BREAK = re.compile(r"\r?\n[ \t]*")
 LAST_LINE = re.compile(r"""\r?\n[ \t]*(?!-----)([A-Za-z0-9+/_-]+={0,2})(?![^\r\n"'<])""")
-#: How compressed data starts: gzip, zlib, zstandard.
-PACKED = (b"\x1f\x8b", b"\x78", b"\x28\xb5\x2f\xfd")
+#: How compressed data starts: gzip, zlib at its usual levels, zstandard.
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|\x28\xb5\x2f\xfd")
 #: Data is unpacked in blocks and searched in pieces of about this size, so that a small run can't fill a worker's memory.
 BLOCK_BYTES, PIECE_CHARS = 2**20, 2**22
 #: All characters that secrets, escapes and encoded runs consist of.
@@ -109,9 +110,8 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[str], str]) -
     return Layer("".join(parts), starts, sources, layer) if size != len(layer.text) else None
 
 
-def _inflated(data: bytes) -> Iterator[bytes]:
-    """What all gzip or zlib streams at the start of ``data`` hold, in blocks of bounded size."""
-    at = 0
+def _inflated(data: bytes, at: int) -> Iterator[bytes]:
+    """What all gzip or zlib streams from ``at`` on hold, in blocks of bounded size."""
     while data.startswith((b"\x1f\x8b", b"\x78"), at):
         stream = zlib.decompressobj(47)
         while not stream.eof:
@@ -126,15 +126,15 @@ def _inflated(data: bytes) -> Iterator[bytes]:
         at -= len(stream.unused_data)
 
 
-def _unpacked(data: bytes) -> Iterator[bytes]:
-    """The blocks that compressed data holds, up to its end or the first damage; none if it isn't compressed."""
+def _unpacked(data: bytes, at: int) -> Iterator[bytes]:
+    """The blocks that compressed data holds from ``at`` on, up to its end or the first damage; none if it isn't compressed."""
     try:
-        if data.startswith(b"\x28\xb5\x2f\xfd"):
-            reader = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
+        if data.startswith(b"\x28\xb5\x2f\xfd", at):
+            reader = zstandard.ZstdDecompressor().stream_reader(memoryview(data)[at:], read_across_frames=True)
             while block := reader.read(BLOCK_BYTES):
                 yield block
         else:
-            yield from _inflated(data)
+            yield from _inflated(data, at)
     except (zlib.error, zstandard.ZstdError):
         pass
 
@@ -155,14 +155,23 @@ def _texts(blocks: Iterable[bytes]) -> Iterator[str]:
 
 
 def _from_base64(run: str, unpacked: set[bytes]) -> Iterator[str]:
-    """The data of a base64 run as text, and what it unpacks to unless that is in ``unpacked`` already."""
+    """The data of a base64 run as text, and what it unpacks to unless that is in ``unpacked`` already.
+
+    A path or name may stand before the encoded part without a break. So the run is decoded from each of its first four
+    characters, one of which falls in with the groups of four, and compressed data may start anywhere in what comes out.
+    """
     run = run.rstrip("=").replace("-", "+").replace("_", "/")
-    run = run[: len(run) - (len(run) % 4 == 1)]  # a single last character holds no whole byte
-    data = base64.b64decode(run + "=" * (-len(run) % 4))
-    yield from _texts([data])
-    if data.startswith(PACKED) and data not in unpacked:
-        unpacked.add(data)
-        yield from _texts(_unpacked(data))
+    for first in range(4):
+        part = run[first : len(run) - ((len(run) - first) % 4 == 1)]  # a single last character holds no whole byte
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        yield from _texts([data])
+        for start in PACKED.finditer(data):
+            blocks = _unpacked(data, start.start())
+            if (block := next(blocks, None)) is not None:  # else these bytes only look like a start
+                digest = hashlib.blake2b(memoryview(data)[start.start() :]).digest()
+                if digest not in unpacked:
+                    unpacked.add(digest)
+                    yield from _texts(chain([block], blocks))
 
 
 def _unescaped(text: str) -> Iterator[Layer]:
@@ -220,7 +229,7 @@ def _hidden_kinds(run: str) -> set[int]:
         for layer in _unescaped(text):
             kinds.update(kind for _, kind, _ in base_spans(layer.text))
             runs.update(inner for _, _, inner in _encoded_runs(layer.text))
-        work += [_from_base64(inner, unpacked) for inner in runs]
+        work += [_from_base64(inner, unpacked) for inner in sorted(runs)]
     return kinds
 
 

@@ -26,7 +26,7 @@ RULES = (
 )
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)\bhref\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s<>]+)"""
-DAMPING, TOLERANCE, MOST_ROUNDS = 0.85, 1e-3, 50
+DAMPING, TOLERANCE = 0.85, 1e-3
 #: A host is blocked if distrust less trust is above this: as if rules blocked half of its pages.
 THRESHOLD = 0.5
 
@@ -81,14 +81,13 @@ def propagated(links: DataFrame, seeds: DataFrame, damping: float = DAMPING) ->
     scores = arriving
     if shares.isEmpty():
         return scores
-    for _ in range(MOST_ROUNDS):
+    while True:  # what is on its way shrinks by the damping in every round, so this ends
         arriving = stage(
             arriving.join(shares, F.col("host") == F.col("source"))
             .groupBy(F.col("target").alias("host")).agg((F.sum(F.col("score") * F.col("share")) * damping).alias("score")), "arriving_scores")
         scores = stage(scores.union(arriving).groupBy("host").agg(F.sum("score").alias("score")), "host_scores")
         if arriving.filter(F.col("score") > TOLERANCE).isEmpty():
-            break
-    return scores
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -76,3 +76,16 @@ def test_rules_and_links_decide(spark):
     assert got[5] == got[6] == ("", "", None, "allow")
     assert got[7][3] == "block" and got[8][3] == "allow"  # by the hosts that they link to
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_trust_equals_plain_page_rank(spark):
+    rng = np.random.default_rng(4)
+    pages = np.triu(rng.integers(0, 4, (30, 30)) * (rng.random((30, 30)) < 0.2), 1)
+    pages[0, 1] = pages[1, 2] = pages[2, 0] = 1  # a cycle that keeps trust going round
+    seeds = np.where(np.arange(30) % 5 == 0, 1000.0, 0)
+    shares = pages / np.maximum(pages.sum(axis=1, keepdims=True), 1)
+    want = np.linalg.solve(np.eye(30) - url_filter.DAMPING * shares.T, seeds)
+    links = spark.createDataFrame([(str(a), str(b), int(pages[a, b])) for a, b in np.argwhere(pages)], "source string, target string, pages long")
+    got = url_filter.propagated(links, spark.createDataFrame([(str(i), float(s)) for i, s in enumerate(seeds)], "host string, score double"))
+    found = {int(r["host"]): r["score"] for r in got.collect()}
+    assert all(abs(found.get(i, 0) - want[i]) < 0.05 for i in range(30))
