@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,8 @@ LEAST_CHI_SQUARE = 30
 NEIGHBOURS, BLOCK = 10, 64
 #: Added to a distance before it divides a vote, so that an equal text doesn't decide alone.
 SOFTENING = 0.1
+#: Texts that one task judges, and judgements that it remembers.
+ROWS_PER_TASK, KNOWN_TEXTS = 20_000, 100_000
 #: Least score of a text that counts as toxic.
 TOXIC_SCORE = 0.7
 _WORD = re.compile(r"[^\W\d_]+")
@@ -171,12 +174,25 @@ def described(rows: DataFrame, stems: list[str], columns: str) -> DataFrame:
     return map_batches(rows.select(*names, "text"), run, f"{columns}, stems array<int>, counts array<int>")
 
 
+def document_frequencies(rows: DataFrame, stems: int) -> np.ndarray:
+    """In how many of the described ``rows`` each stem occurs; a task counts its own rows before anything is shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(stems, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch.column("stems").flatten().to_numpy(), minlength=stems)
+        some = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["stem", "n"])
+
+    found = np.zeros(stems)
+    for row in rows.select("stems").mapInArrow(run, "stem bigint, n bigint").groupBy("stem").agg(F.sum("n").alias("n")).collect():
+        found[row["stem"]] = row["n"]
+    return found
+
+
 def fit_toxicity(rows: DataFrame, examples: DataFrame, shares: dict[int, int], stems: list[str]) -> ToxicityModel:
     """A model from the ``examples``; ``rows``, the described corpus, gives the document frequencies."""
-    frequency = np.ones(len(stems))
-    for row in rows.select(F.explode("stems").alias("stem")).groupBy("stem").count().collect():  # a row for each stem
-        frequency[row["stem"]] += row["count"]
-    idf = np.log((1 + rows.count()) / frequency) + 1
+    idf = np.log((1 + rows.count()) / (1 + document_frequencies(rows, len(stems)))) + 1
     data = sorted({(r["doc_id"], r["toxic"], tuple(r["stems"]), tuple(r["counts"])) for r in described(examples, stems, "doc_id bigint, toxic int").collect()})
     index = ExampleIndex.build([(d, t, np.array(s, np.int64), np.array(c, float)) for d, t, s, c in data], idf)
     # Each example is judged by the others, and weighs as much as its class has among all labels.
@@ -202,9 +218,11 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, examples_per_class:
     stems = telling_stems(examples)
     rows = stage(described(documents, stems, "doc_id bigint"), "described_documents")
     model = fit_toxicity(rows, examples, shares, stems)
+    known: dict[tuple, tuple[float, list[int]]] = {}  # each task has its own; many texts hold the same few telling stems
 
     def run(batch: pa.RecordBatch) -> dict:
-        known: dict[tuple, tuple[float, list[int]]] = {}
+        if len(known) > KNOWN_TEXTS:
+            known.clear()
         out = []
         for key in zip(map(tuple, batch.column("stems").to_pylist()), map(tuple, batch.column("counts").to_pylist()), strict=True):
             if key not in known:
@@ -212,7 +230,9 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, examples_per_class:
             out.append(known[key])
         return {"doc_id": batch.column("doc_id"), "score": pa.array([o[0] for o in out], pa.float64()), "evidence": pa.array([o[1] for o in out], pa.list_(pa.int64()))}
 
-    return map_batches(rows, run, "doc_id bigint, score double, evidence array<bigint>")
+    # The described rows are short, so by size alone a task would get far more of them than it should judge.
+    dealt = rows.repartition(max(1, -(-rows.count() // ROWS_PER_TASK)))
+    return map_batches(dealt, run, "doc_id bigint, score double, evidence array<bigint>")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
