@@ -11,12 +11,14 @@ A rule is violated only when its test is true: NULL operands pass.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.functions import json as js
 from shopframe.functions import text, times
+from shopframe.sources.sinks import stage
 from shopframe.sources.tables import Shop
 
 UINT32_MAX = 4_294_967_295
@@ -231,8 +233,10 @@ def set_report(products: DataFrame) -> DataFrame:
     return products.filter(F.col("tags").isNotNull()).select("id", matched.alias("members"), unknown.alias("unknown"))
 
 
-def _key_expr(col: str, collated: bool) -> Column:
-    return text.ci_ai(col) if collated else F.col(col)
+def _key_text(cols: Sequence[str]) -> tuple[Column, Column]:
+    """(whether no part of the key is NULL, the key as text)."""
+    present = reduce(Column.__and__, [F.col(c).isNotNull() for c in cols])
+    return present, F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
 
 
 def _duplicated(keyed: DataFrame) -> DataFrame:
@@ -252,10 +256,10 @@ def _repeats(keyed: DataFrame) -> DataFrame:
 
     The rows are joined back to their value, so those of a frequent one stay spread over many tasks.
     """
-    group = ["table", "key", "value"]
+    group = ["table", "rule", "value"]
     dup = keyed.groupBy(*group).agg(F.count("*").alias("rows"), F.min("id").alias("first")).filter("rows > 1").drop("rows")
     held = keyed.join(dup, group).groupBy(*group, "id", "first").count()
-    return held.filter("id > first or count > 1 and id = first").select("table", "id", F.concat(F.lit("unique:"), "key").alias("rule"))
+    return held.filter("id > first or count > 1 and id = first").select("table", "id", "rule")
 
 
 def keyed_rows(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -269,10 +273,7 @@ def keyed_rows(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     for table, keys in UNIQUE_KEYS.items():
         df = tables[table]
         for name, cols, collated in keys:
-            present = F.lit(True)
-            for c in cols:
-                present = present & F.col(c).isNotNull()
-            shown = F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
+            present, shown = _key_text(cols)
             value = text.ci_ai(cols[0]) if collated else shown
             rows = df.filter(present).select(
                 F.lit(SOURCE[table]).alias("table"), F.lit(name).alias("key"), value.alias("value"),
@@ -322,16 +323,51 @@ def row_rules() -> dict[str, Rules]:
     return rules
 
 
+def row_facts(df: DataFrame, table: str, rules: Rules) -> DataFrame:
+    """All that the report needs of a table, from one pass over it: (table, id, kind, rule, value, parent).
+
+    The kind is ``broken`` for a rule that the row breaks by itself, ``key`` or ``text_key`` for a value that
+    no other row may hold (a text key compares under the shop collation), and ``reference`` for the id of a
+    row that the table ``parent`` must hold.
+    """
+    def fact(kind: str, rule: str, value: Column | None = None, parent: str | None = None) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"), F.lit(rule).alias("rule"),
+            (F.lit(None) if value is None else value).cast("string").alias("value"),
+            F.lit(parent).cast("string").alias("parent"),
+        )
+
+    facts = [F.when(F.coalesce(broken, F.lit(False)), fact("broken", rule)) for rule, broken in rules]
+    for name, cols, collated in UNIQUE_KEYS[table]:
+        present, value = _key_text(cols)
+        facts.append(F.when(present, fact("text_key" if collated else "key", f"unique:{name}", value)))
+    for child, column, parent in FOREIGN_KEYS:
+        if child == table:
+            held = fact("reference", f"foreign_key:{column}", F.col(column), SOURCE[parent])
+            facts.append(F.when(F.col(column).isNotNull(), held))
+    return df.select(F.lit(SOURCE[table]).alias("table"), "id", F.explode(F.array_compact(F.array(*facts))).alias("fact")).select(
+        "table", "id", "fact.*")
+
+
 def full_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Every (table, id, rule) violation of every kind, each once.
 
-    All rules decided by one row are evaluated in a single pass per table;
-    only uniqueness and references need a shuffle.
+    Each table is read once. What it says about rules, keys and references is written to the shared folder, in a
+    folder per kind, since keys and references are read several times to compare them.
     """
+    rules = row_rules()
+    facts = stage(_union([row_facts(df, t, rules[t]) for t, df in tables.items()]), "conformance_facts", ["kind"])
+
+    def of_kind(kind: str) -> DataFrame:
+        return facts.filter(F.col("kind") == kind).drop("kind")
+
+    keys = of_kind("key")
+    parents = keys.filter(F.col("rule") == "unique:id").select(F.col("table").alias("parent"), "value").distinct()
     return _union([
-        rule_report(tables, row_rules()),
-        foreign_key_report(tables).select("table", "id", "rule"),
-        *[_repeats(rows) for rows in keyed_rows(tables)],
+        of_kind("broken").select("table", "id", "rule"),
+        of_kind("reference").join(parents, ["parent", "value"], "left_anti").select("table", "id", "rule"),
+        _repeats(keys),
+        _repeats(of_kind("text_key").withColumn("value", text.ci_ai("value"))),
     ]).distinct()
 
 

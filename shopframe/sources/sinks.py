@@ -67,7 +67,7 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Materialise ``df`` once as Parquet in the shared folder and continue from the written copy.
 
     This cuts lineage like a reliable checkpoint but computes the data once
@@ -75,6 +75,4 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     columnar statistics for the steps that read it back.
     """
     spark = df.sparkSession
-    path = fresh_dir(spark, f"stage/{name}")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(write_parquet(df, fresh_dir(spark, f"stage/{name}"), partition_by))

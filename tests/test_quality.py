@@ -214,10 +214,27 @@ def test_conformance_report_is_the_union(spark, odd):
 
 def test_repeated_rows_are_reported_without_gathering_their_ids(spark, sf0001):
     t = q.raw_tables(Shop(spark, sf0001))
-    products = t["products"].orderBy("id").limit(4).localCheckpoint()
-    first, *others = sorted(r.id for r in products.collect())
+    rows = t["products"].orderBy("id").limit(4).collect()
+    products = spark.createDataFrame(rows, t["products"].schema)
+    first, *others = sorted(r.id for r in rows)
     one_sku = products.withColumn("sku", F.lit("same"))
     for table, want in ((one_sku, set(others)), (one_sku.union(one_sku.filter(F.col("id") == first)), {first, *others})):
         report = q.full_report({**t, "products": table})
         assert {r.id for r in report.filter("rule = 'unique:sku'").collect()} == want
     assert "collect_list" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_conformance_report_reads_each_table_once(spark, odd):
+    reads = spark.sparkContext.accumulator(0)
+    t = q.raw_tables(Shop(spark, odd))
+
+    def counted(df):
+        def passed(batches):
+            for batch in batches:
+                reads.add(batch.num_rows)
+                yield batch
+        return df.mapInArrow(passed, df.schema)
+
+    rows = sum(df.count() for df in t.values())
+    assert not q.full_report({name: counted(df) for name, df in t.items()}).isEmpty()
+    assert reads.value == rows
