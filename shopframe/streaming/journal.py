@@ -4,13 +4,16 @@
 event id. The journal itself is the record of ids already taken: each
 micro-batch is de-duplicated, anti-joined against the journal batches
 written before it, and written to its own ``batch=<id>`` folder with
-overwrite. A batch replayed after a failure overwrites its own folder, and
-the checkpoint resumes the source where it stopped, so no event is lost or
-repeated and no in-memory state grows with the number of ids.
+overwrite. Within it, rows lie in a folder per span of ids, so that a later
+batch reads only the spans that its own ids fall in. A batch replayed after a
+failure overwrites its own folder, and the checkpoint resumes the source where
+it stopped, so no event is lost or repeated and no in-memory state grows with
+the number of ids.
 
 ``accepted_counts`` keeps per-order running counts of accepted events with
-Spark's streaming state (de-duplication by id, then a grouped aggregate); the
-checkpoint carries that state across restarts.
+Spark's streaming state (de-duplication by id, then a grouped aggregate), held
+in RocksDB. Each batch writes only the orders it changed; the checkpoint
+carries the state across restarts.
 """
 
 from __future__ import annotations
@@ -29,9 +32,17 @@ from shopframe.sources.tables import RAW_SCHEMAS
 EVENTS = "store_order_events"
 FILE_SCHEMA = "path string, size bigint, modified bigint"
 ACCEPTED_TYPES = ("paid", "access_granted")
+#: A batch takes files of about this size together.
+BATCH_BYTES = 64 * 2**30
+#: So many successive event ids share a folder of the journal.
+IDS_PER_SPAN = 10_000_000
+JOURNAL_SCHEMA = "id bigint, order_id bigint, event_type string, source_ip binary, payload string, created_at timestamp"
+COUNTS_SCHEMA = "order_id bigint, accepted_events bigint, first_accepted_at timestamp, last_accepted_at timestamp"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def event_feed(spark: SparkSession, folder: str, glob: str = f"{EVENTS}.parque[t]", files_per_batch: int = 1) -> DataFrame:
+def event_feed(spark: SparkSession, folder: str, glob: str = f"{EVENTS}.parque[t]", batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The event table of ``folder`` as a stream, with the declared schema.
 
     The pattern ``glob`` matches one table file, or a folder whose part files are all read. It has to be
@@ -40,7 +51,7 @@ def event_feed(spark: SparkSession, folder: str, glob: str = f"{EVENTS}.parque[t
     configure(spark)
     return (
         spark.readStream.schema(RAW_SCHEMAS[EVENTS])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{folder.rstrip('/')}/{glob}")
     )
 
@@ -57,20 +68,23 @@ def ingest_journal(spark: SparkSession, feed: DataFrame, state_dir: str) -> Data
     Rerunning with the same ``state_dir`` resumes after the last committed batch.
     """
     journal, quarantine = f"{state_dir}/journal", f"{state_dir}/quarantine"
+    written = f"{JOURNAL_SCHEMA}, batch bigint, span bigint"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        once = batch.dropDuplicates(["id"]).withColumn("_ok", js.is_clean_object(F.col("payload")))
-        good = once.filter("_ok").drop("_ok")
+        once = batch.dropDuplicates(["id"]).withColumn("_ok", js.is_clean_object(F.col("payload"))).persist()
+        good = once.filter("_ok").drop("_ok").withColumn("span", F.floor(F.col("id") / IDS_PER_SPAN))
         if _has_batches(spark, journal):
-            earlier = spark.read.parquet(journal).filter(F.col("batch") < batch_id).select("id")
-            good = good.join(earlier, "id", "left_anti")
+            spans = [r.span for r in good.select("span").distinct().collect()]
+            earlier = spark.read.schema(written).parquet(journal).filter((F.col("batch") < batch_id) & F.col("span").isin(spans))
+            good = good.join(earlier.select("id"), "id", "left_anti")
         packed = ip.with_packed(good, "source_ip", "_packed").withColumn("source_ip", F.col("_packed"))
-        packed.select("id", "order_id", "event_type", "source_ip", "payload", "created_at").write.mode(
-            "overwrite"
-        ).parquet(f"{journal}/batch={batch_id}")
+        # Tasks that each write one range of ids write to few folders.
+        packed.select("id", "order_id", "event_type", "source_ip", "payload", "created_at", "span").repartitionByRange(
+            "id").write.mode("overwrite").partitionBy("span").parquet(f"{journal}/batch={batch_id}")
         once.filter(~F.col("_ok")).select(
             F.lit(EVENTS).alias("table"), "id", F.lit("check:payload").alias("rule")
         ).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        once.unpersist()
 
     query = (
         feed.writeStream.foreachBatch(write_batch)
@@ -80,9 +94,8 @@ def ingest_journal(spark: SparkSession, feed: DataFrame, state_dir: str) -> Data
     )
     query.awaitTermination()
     if not _has_batches(spark, journal):
-        return spark.createDataFrame([], "id bigint, order_id bigint, event_type string, source_ip binary, "
-                                         "payload string, created_at timestamp")
-    return spark.read.parquet(journal).drop("batch")
+        return spark.createDataFrame([], JOURNAL_SCHEMA)
+    return spark.read.schema(written).parquet(journal).drop("batch", "span")
 
 
 def accepted_counts(spark: SparkSession, feed: DataFrame, state_dir: str) -> DataFrame:
@@ -93,23 +106,32 @@ def accepted_counts(spark: SparkSession, feed: DataFrame, state_dir: str) -> Dat
         F.min("created_at").alias("first_accepted_at"),
         F.max("created_at").alias("last_accepted_at"),
     )
-    table = f"{state_dir}/counts"
-
-    def write_snapshot(snapshot: DataFrame, batch_id: int) -> None:
-        snapshot.write.mode("overwrite").parquet(table)
-
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write_snapshot)
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    table = f"{state_dir}/changed_counts"
+
+    def write_changes(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    provider = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (
+            counts.writeStream.outputMode("update")
+            .foreachBatch(write_changes)
+            .option("checkpointLocation", f"{state_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, provider)
     if not _has_batches(spark, table):
-        return spark.createDataFrame([], "order_id bigint, accepted_events bigint, "
-                                         "first_accepted_at timestamp, last_accepted_at timestamp")
-    return spark.read.parquet(table)
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    # A count never falls and the times only spread, so an order's latest row is the extreme of all its rows.
+    return spark.read.schema(COUNTS_SCHEMA).parquet(table).groupBy("order_id").agg(
+        F.max("accepted_events").alias("accepted_events"),
+        F.min("first_accepted_at").alias("first_accepted_at"),
+        F.max("last_accepted_at").alias("last_accepted_at"),
+    )
 
 
 def _feed_files(spark: SparkSession, folder: str) -> set[tuple[str, int, int]]:
@@ -155,9 +177,9 @@ def run_feed(spark: SparkSession, job: str, data_dir: str, run: Callable[[SparkS
 
 def event_journal_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event table into its journal, once per event id; a later run goes on with new files."""
-    return run_feed(spark, "event_journal_stream_ingest", data_dir, ingest_journal)
+    return run_feed(spark, "event_journal_by_span", data_dir, ingest_journal)
 
 
 def accepted_event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event table into per-order accepted-event counts; a later run goes on with new files."""
-    return run_feed(spark, "accepted_event_counts_stream", data_dir, accepted_counts)
+    return run_feed(spark, "changed_event_counts", data_dir, accepted_counts)

@@ -192,6 +192,25 @@ def test_streams_resume_when_files_are_added(spark, sf0001, tmp_path):
     assert len(states) == 1 and sorted(r.id for r in got.collect()) == sorted(r.id for r in whole.collect())
 
 
+def test_streams_take_many_small_files_in_few_batches(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "IDS_PER_SPAN", 100)
+    events = pq.read_table(os.path.join(sf0001, "store_order_events.parquet"))
+    folder = tmp_path / "store_order_events.parquet"
+    folder.mkdir()
+    size = -(-events.num_rows // 50)
+    for i in range(50):
+        pq.write_table(events.slice(i * size, size), folder / f"{i:02}.parquet")
+    whole = sum(f.stat().st_size for f in folder.iterdir())
+    for run in (journal.ingest_journal, journal.accepted_counts):
+        want = sorted(map(str, run(spark, journal.event_feed(spark, sf0001), tempfile.mkdtemp(prefix="shopframe-stream-")).collect()))
+        for batch_bytes, most in ((journal.BATCH_BYTES, 1), (whole // 3, 5)):
+            state = tempfile.mkdtemp(prefix="shopframe-stream-")
+            got = run(spark, journal.event_feed(spark, str(tmp_path), batch_bytes=batch_bytes), state)
+            assert want and sorted(map(str, got.collect())) == want
+            commits = [f for f in os.listdir(os.path.join(state, "checkpoint", "commits")) if f.isdigit()]
+            assert 1 <= len(commits) <= most
+
+
 def test_sequential_ids_across_buckets(spark):
     df = spark.createDataFrame([(k,) for k in [5, 1, 99, 1000, 7, 42, 43, 10**12]], "k long")
     got = {r.k: r.id for r in sequential_ids(df, "k", "id", 100, rows_per_bucket=2).collect()}
