@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -207,3 +208,18 @@ def test_json_checked_append_is_idempotent(spark, sf001):
         "order_id").distinct().join(shop.orders.select(F.col("id").alias("order_id")), "order_id").count()
     journal = shop.events.unionByName(new.withColumn("source_ip", F.lit(None).cast("string")))
     assert json_jobs.json_checked_events(shop.orders, journal).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_journal_export_keeps_every_event_readable(spark, folder):
+    shop = Shop(spark, _folder(folder))
+    got = json_jobs.event_journal_export(spark, shop.data_dir).collect()
+    events = {r.id: r for r in shop.events.collect()}
+    assert [r.id for r in got] == sorted(events)
+    for r in got:
+        event, doc = events[r.id], ref.Doc(events[r.id].payload)
+        assert (r.event_type, r.source_ip) == (event.event_type, ref.render_ip(ref.pack_ip(event.source_ip)))
+        assert (r.payload is None) == (not doc.valid)
+        if doc.valid:
+            assert json.loads(r.payload) == doc.value
+            assert "\n" in r.payload or not (isinstance(doc.value, dict) and doc.value)

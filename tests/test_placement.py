@@ -76,6 +76,29 @@ def test_baskets_validation_and_allocation_equal_serial_model(spark, folder):
     assert got == accepted
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stock_reports_equal_the_summed_baskets(spark, folder):
+    shop = _shop(spark, folder)
+    stock = {r.id: r.stock_quantity for r in shop.products.select("id", "stock_quantity").collect()}
+    lines = {}
+    for r in shop.requests.select("request_id", "items").collect():
+        sums = ref.baskets(r["items"])[1]
+        if all(q <= 65535 for q in sums.values()):
+            lines |= {(r.request_id, p): q for p, q in sums.items()}
+    demand = dict.fromkeys(stock, 0)
+    for (_, p), q in lines.items():
+        if p in demand:
+            demand[p] += q
+    want = {}
+    for p, n in stock.items():
+        changed = 0 < demand[p] <= n
+        want[p] = (n, demand[p], changed, n - demand[p] if changed else n)
+    got = placement.decrement_stock(spark, shop.data_dir).collect()
+    assert len(got) == len(want) and {r.id: tuple(r)[1:] for r in got} == want
+    short = sorted((r, p, q, stock[p]) for (r, p), q in lines.items() if p in stock and q > stock[p])
+    assert short and sorted(map(tuple, placement.short_stock_lines(spark, shop.data_dir).collect())) == short
+
+
 def test_allocation_under_contention(spark):
     # Stock 5 with requests for 4, 3 and 1: serial placement accepts the first and the third.
     lines = spark.createDataFrame(
