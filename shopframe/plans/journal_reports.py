@@ -1,16 +1,36 @@
-"""Reports that hold the event journal against the orders: payments and deliveries."""
+"""Reports from the event journal: payments and deliveries held against the orders, and the steps from event to event."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions import json as js
 from shopframe.functions import text
-from shopframe.operators.median import middle_values
+from shopframe.operators.median import middle_places, middle_values, values_at
+from shopframe.sources.sinks import stage
 from shopframe.sources.tables import Shop
 
 PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+MICROS_PER_HOUR = 3_600_000_000
+
+#: The steps report for DuckDB, over a view of the raw event table.
+ORDER_STEP_TIMES_SQL = """
+with events as (
+    select distinct id, order_id, lower(trim(event_type, ' ')) as type, created_at from store_order_events
+),
+steps as (
+    select order_id, type as from_type, lead(type) over o as to_type, epoch_us(lead(created_at) over o) - epoch_us(created_at) as micros
+    from events window o as (partition by order_id order by created_at, id)
+),
+ranked as (
+    select *, row_number() over (partition by from_type, to_type order by micros) as place, count(*) over (partition by from_type, to_type) as n from steps
+)
+select from_type, to_type, count(*)::bigint as steps_count, count(distinct order_id)::bigint as orders_count,
+       avg(micros) filter (where place in ((n + 1) // 2, n // 2 + 1)) / 3600000000 as median_hours,
+       min(micros) filter (where 20 * place >= 19 * n) / 3600000000 as slow_hours
+from ranked group by 1, 2
+"""
 
 
 def reported_amount(payload: Column) -> Column:
@@ -58,10 +78,39 @@ def delivery_times(orders: DataFrame, events: DataFrame) -> DataFrame:
     counts = shipped.groupBy(*keys).agg(F.count("*").alias("shipped_orders"), F.count("micros").alias("delivered_orders"))
     medians = middle_values(shipped, keys, "micros")
     same = counts["courier"].eqNullSafe(medians["courier"]) & (counts["month"] == medians["month"])
-    hours = (F.col("lower") + F.col("upper")) / 2 / 3_600_000_000
+    hours = (F.col("lower") + F.col("upper")) / 2 / MICROS_PER_HOUR
     return counts.join(medians, same, "left").select(counts["courier"], counts["month"], "shipped_orders", "delivered_orders", hours.cast("double").alias("median_hours"))
 
 
+def event_steps(events: DataFrame) -> DataFrame:
+    """(order_id, from_type, to_type, micros) from each event to the next one of its order; the last one leads to NULL.
+
+    Events follow each other by time, then id. They are put in order within each hour, and the hours of an order are then
+    joined by their first and last events, so that an order with very many events is sorted by many tasks.
+    """
+    event = F.struct("created_at", "id", F.lower(F.trim("event_type")).alias("type"))
+    hourly = events.select("order_id", F.date_trunc("hour", "created_at").alias("hour"), event.alias("event"))
+    within = hourly.withColumn("next", F.lead("event").over(Window.partitionBy("order_id", "hour").orderBy("event"))).filter("next is not null")
+    ends = hourly.groupBy("order_id", "hour").agg(F.min("event").alias("first"), F.max("event").alias("event"))
+    between = ends.withColumn("next", F.lead("first").over(Window.partitionBy("order_id").orderBy("hour")))
+    return within.select("order_id", "event", "next").union(between.select("order_id", "event", "next")).select(
+        "order_id", F.col("event.type").alias("from_type"), F.col("next.type").alias("to_type"),
+        (F.unix_micros("next.created_at") - F.unix_micros("event.created_at")).alias("micros"))
+
+
+def step_times(events: DataFrame) -> DataFrame:
+    """Per kind of step between two events: steps, orders, and the hours that the middle step and all but the slowest 5 % take."""
+    keys = ["from_type", "to_type"]
+    steps = stage(event_steps(events), "event_steps")
+    counts = steps.groupBy(*keys, "order_id").agg(F.count("*").alias("n")).groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("steps_count"), F.count("*").alias("orders_count"))
+    times = values_at(steps, keys, "micros", middle_places() | {"slow": F.floor((19 * F.col("_n") + 19) / 20) - 1})
+    same = counts["from_type"].eqNullSafe(times["from_type"]) & counts["to_type"].eqNullSafe(times["to_type"])
+    return counts.join(times, same, "left").select(
+        *[counts[k] for k in keys], "steps_count", "orders_count",
+        ((F.col("lower") + F.col("upper")) / 2 / MICROS_PER_HOUR).alias("median_hours"), (F.col("slow") / MICROS_PER_HOUR).alias("slow_hours"))
+
+
 # Jobs over a data folder --------------------------------------------------------------
 
 
@@ -75,3 +124,8 @@ def courier_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each courier takes, by month of shipping."""
     shop = Shop(spark, data_dir)
     return delivery_times(shop.orders, shop.events_raw)
+
+
+def order_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how long orders wait between two events of the journal."""
+    return step_times(Shop(spark, data_dir).events)

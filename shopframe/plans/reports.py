@@ -389,3 +389,25 @@ def order_status_summary_frame(shop: Shop) -> DataFrame:
 def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order counts, stored totals and payment timestamps per canonical status pair."""
     return order_status_summary_frame(Shop(spark, data_dir))
+
+
+def retention(orders: DataFrame) -> DataFrame:
+    """Per month of first payment and months since then: how many of its customers paid again, and what they paid.
+
+    Orders are summed by customer and month first, so a customer with very many orders has one row a month from there on.
+    """
+    paid = orders.filter(text.equals("payment_status", "paid") & F.col("paid_at").isNotNull())
+    months = paid.groupBy("customer_id", F.trunc("paid_at", "month").alias("month")).agg(F.sum("total_amount").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    number = lambda month: F.year(month) * 12 + F.month(month)
+    groups = months.withColumn("first_month", first).groupBy("first_month", (number("month") - number("first_month")).alias("months_later")).agg(
+        F.count("*").alias("customers_count"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
+    # Every customer has paid in the first month, so its row holds the size of the group.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("customers_count"))).over(Window.partitionBy("first_month"))
+    return groups.withColumn("group_size", size).select(
+        "first_month", "months_later", "group_size", "customers_count", (F.col("customers_count") / F.col("group_size")).alias("share"), "revenue")
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers come back to buy in the months after their first payment."""
+    return retention(Shop(spark, data_dir).orders)

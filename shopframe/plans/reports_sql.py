@@ -146,3 +146,16 @@ select case when lower(strip_accents(status)) in ('new','paid','packed','shipped
        count(paid_at)::bigint as with_paid_at
 from store_orders group by 1, 2
 """
+
+CUSTOMER_RETENTION_SQL = """
+with paid as (
+    select customer_id, total_amount, date_trunc('month', paid_at at time zone 'UTC')::date as month from store_orders
+    where paid_at is not null and lower(strip_accents(payment_status)) = 'paid'
+),
+placed as (select *, min(month) over (partition by customer_id) as first_month from paid),
+sizes as (select first_month, count(distinct customer_id) as group_size from placed group by 1)
+select first_month, date_diff('month', first_month, month)::int as months_later, group_size,
+       count(distinct customer_id) as customers_count, count(distinct customer_id) / group_size as share,
+       sum(total_amount)::decimal(22,2) as revenue
+from placed join sizes using (first_month) group by 1, 2, 3
+"""

@@ -1,6 +1,6 @@
 import pytest
 
-from shopframe.plans import reports, reports_sql
+from shopframe.plans import journal_reports, reports, reports_sql
 from oracle import assert_same, duck
 
 CASES = [
@@ -13,6 +13,8 @@ CASES = [
     (reports.top_line_per_customer, reports_sql.TOP_LINE_PER_CUSTOMER_SQL, False),
     (reports.revenue_by_category_month, reports_sql.REVENUE_BY_CATEGORY_MONTH_SQL, False),
     (reports.order_status_summary, reports_sql.ORDER_STATUS_SUMMARY_SQL, False),
+    (reports.customer_retention, reports_sql.CUSTOMER_RETENTION_SQL, False),
+    (journal_reports.order_step_times, journal_reports.ORDER_STEP_TIMES_SQL, False),
 ]
 
 
