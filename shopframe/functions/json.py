@@ -11,6 +11,8 @@ Paths use Spark's JSONPath subset: ``$``, ``$.a.b``, ``$.a[0]``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -227,3 +229,9 @@ def holds_string_value(doc: Column, value: str) -> Column:
         F.exists(values, lambda t: F.try_variant_get(F.try_parse_json(t), "$", "string") == F.lit(value)),
         F.lit(False),
     )
+
+
+def filtered_object(text: Column, keep: Callable[[Column], Column]) -> Column:
+    """The object in ``text`` with only those top-level keys that ``keep`` accepts; anything but an object gives ``{}``."""
+    entries = object_document(text).cast("map<string,variant>")
+    return F.coalesce(F.to_json(F.map_filter(entries, lambda key, _: keep(key))), F.lit("{}"))

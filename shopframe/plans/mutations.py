@@ -6,15 +6,24 @@ of each affected table and publishes them together.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopframe.functions import json as js
 from shopframe.functions import text
+from shopframe.operators.ids import sequential_ids
 from shopframe.plans.quality import SOURCE
-from shopframe.sources.sinks import publish, read_published, stage
+from shopframe.sources.sinks import folder_key, publish, read_published, stage
 from shopframe.sources.tables import Shop
 
 REKEY_OFFSET = 10**15
+#: The time at which unpaid orders are cancelled, and how long they were given.
+CANCEL_AS_OF, TIME_TO_PAY = dt.datetime(2026, 7, 1), dt.timedelta(days=14)
+#: What an order keeps of its delivery details when its customer is erased.
+KEPT_DETAILS = ("city", "courier", "delivery_type")
 
 
 def _rows(df: DataFrame, table: str, action: str) -> DataFrame:
@@ -101,6 +110,87 @@ def merge_accounts(customers: DataFrame, orders: DataFrame) -> tuple[DataFrame,
     return report, {"customers": next_customers, "orders": next_orders}
 
 
+def cancel_unpaid(shop: Shop, as_of: dt.datetime = CANCEL_AS_OF, time_to_pay: dt.timedelta = TIME_TO_PAY) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Cancel new orders that still wait for payment ``time_to_pay`` after they were placed.
+
+    Their products get the ordered quantities back and their customers lose the points of these orders, down to 0. Returns
+    the changed rows (table, id, and the stock or points before and after) and the next versions of the four tables. A
+    cancelled order is no longer new, so cancelling again on the next versions changes nothing.
+    """
+    late = F.col("created_at") < F.lit(as_of - time_to_pay).cast("timestamp_ntz")
+    unpaid = text.equals("status", "new") & text.equals("payment_status", "waiting") & late
+    cancelled = stage(shop.orders.filter(unpaid).select("id", "customer_id", "total_amount"), "cancelled_orders")
+    ids = cancelled.select(F.col("id").alias("order_id"))
+
+    returned = shop.items.join(ids, "order_id", "left_semi").groupBy(F.col("product_id").alias("id")).agg(
+        F.sum(F.greatest("quantity", F.lit(0))).alias("change"))
+    lost = cancelled.groupBy(F.col("customer_id").alias("id")).agg(
+        F.sum(F.floor(F.greatest("total_amount", F.lit(0)) / 100)).cast("bigint").alias("change"))
+    stock = shop.products.select("id", F.col("stock_quantity").alias("before")).join(returned.filter("change > 0"), "id")
+    points = shop.customers.select("id", F.col("loyalty_points").alias("before")).join(lost.filter("change > 0"), "id")
+    stock = stock.select("id", "before", (F.col("before") + F.col("change")).alias("after"))
+    points = points.select("id", "before", F.greatest(F.col("before") - F.col("change"), F.lit(0)).alias("after")).filter("before != after")
+    none = F.lit(None).cast("bigint")
+    changes = stage(
+        cancelled.select(F.lit("orders").alias("table"), "id", none.alias("before"), none.alias("after"))
+        .unionByName(stock.withColumn("table", F.lit("products"))).unionByName(points.withColumn("table", F.lit("customers"))), "cancellation_changes")
+
+    def changed(rows: DataFrame, table: str, column: str) -> DataFrame:
+        after = changes.filter(F.col("table") == table).select("id", "after")
+        return rows.join(after, "id", "left").withColumn(column, F.coalesce("after", column)).select(rows.columns)
+
+    orders = shop.orders.join(cancelled.select("id", F.lit("cancelled").alias("_status")), "id", "left")
+    last_id = shop.events_raw.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id"))
+    events = sequential_ids(ids, "order_id", "id", last_id).select(
+        "id", "order_id", F.lit("cancelled").alias("event_type"), F.lit(None).cast("string").alias("source_ip"),
+        F.lit(json.dumps({"actor": "system", "status": "cancelled"})).alias("payload"),
+        F.lit(as_of.replace(tzinfo=dt.timezone.utc)).alias("created_at"))
+    return changes, {
+        "customers": changed(shop.customers, "customers", "loyalty_points"),
+        "products": changed(shop.products, "products", "stock_quantity"),
+        "orders": orders.withColumn("status", F.coalesce("_status", "status")).select(shop.orders.columns),
+        "order_events": shop.events_raw.unionByName(events),
+    }
+
+
+def erase_customers(customers: DataFrame, orders: DataFrame, events: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Erase the personal data of inactive customers, in their own row, their orders and the events of these orders.
+
+    All rows stay, with what orders and reports need. Returns a row per erased customer and the next versions of the tables.
+    Erasing again on the next versions changes nothing. An event without a text keeps its payload as written.
+    """
+    erased = ~F.coalesce("is_active", F.lit(True))
+    next_customers = customers.withColumns({
+        "email": F.when(erased, F.concat(F.lit("erased-"), F.col("id"), F.lit("@shop.invalid"))).otherwise(F.col("email")),
+        "full_name": F.when(erased, "erased").otherwise(F.col("full_name")),
+        "phone": F.when(~erased, F.col("phone")),
+        "birth_date": F.when(~erased, F.col("birth_date")),
+        "preferences": F.when(erased, "{}").otherwise(F.col("preferences")),
+    })
+    gone = customers.filter(erased).select(F.col("id").alias("customer_id"))
+    owned = stage(orders.join(gone, "customer_id").select(F.col("id").alias("order_id"), "customer_id"), "erased_orders")
+    marks = owned.select("order_id", F.lit(True).alias("_erased"))
+
+    def cleaned(rows: DataFrame, key: str, columns: dict) -> DataFrame:
+        marked = rows.join(marks, rows[key] == marks["order_id"], "left").select(*[rows[c] for c in rows.columns], "_erased")
+        return marked.withColumns({c: F.when(F.col("_erased"), v).otherwise(F.col(c)) for c, v in columns.items()}).select(rows.columns)
+
+    payload = F.col("payload")
+    has_text = F.map_contains_key(js.object_document(payload).cast("map<string,variant>"), "text")
+    next_orders = cleaned(orders, "id", {
+        "customer_comment": F.lit(None), "delivery_details": js.filtered_object(F.col("delivery_details"), lambda key: key.isin(*KEPT_DETAILS))})
+    next_events = cleaned(events, "order_id", {
+        "source_ip": F.lit(None),
+        "payload": F.when(js.is_clean_object(payload) & ~has_text, payload).otherwise(js.filtered_object(payload, lambda key: key != "text"))})
+
+    per_order = events.select("id", "order_id").distinct().groupBy("order_id").agg(F.count("*").alias("events"))
+    sums = owned.join(per_order, "order_id", "left").groupBy(F.col("customer_id").alias("id")).agg(
+        F.count("*").alias("orders_cleaned"), F.sum("events").alias("events_cleaned"))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("orders_cleaned", "events_cleaned")]
+    report = next_customers.filter(erased).select("id", "email", "full_name").join(sums, "id", "left").select("id", "email", "full_name", *counts)
+    return report, {"customers": next_customers, "orders": next_orders, "order_events": next_events}
+
+
 # Jobs over a data folder --------------------------------------------------------------
 
 
@@ -124,3 +214,21 @@ def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     report, tables = merge_accounts(shop.customers, shop.orders)
     paths = publish(spark, "merge_duplicate_customers", {**tables, "merged_customers": report})
     return read_published(spark, paths["merged_customers"])
+
+
+def cancel_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancel orders not paid within two weeks and publish the tables with their stock and points given back.
+
+    The tables of the data folder stay as they are, so a run after a stop starts from the same stock and points.
+    """
+    changes, tables = cancel_unpaid(Shop(spark, data_dir))
+    paths = publish(spark, "cancel_unpaid_orders", {**tables, "changes": changes}, folder_key(data_dir))
+    return read_published(spark, paths["changes"]).select("table", "id", "before", "after")
+
+
+def erase_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the personal data of inactive customers and publish customers, orders and journal without it."""
+    shop = Shop(spark, data_dir)
+    report, tables = erase_customers(shop.customers, shop.orders, shop.events_raw)
+    paths = publish(spark, "erase_inactive_customers", {**tables, "erased_customers": report}, folder_key(data_dir))
+    return read_published(spark, paths["erased_customers"])
