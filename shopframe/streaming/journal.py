@@ -56,7 +56,7 @@ def event_feed(spark: SparkSession, folder: str, glob: str = f"{EVENTS}.parque[t
     )
 
 
-def _has_batches(spark: SparkSession, path: str) -> bool:
+def has_batches(spark: SparkSession, path: str) -> bool:
     fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.exists(fs_path) and len(fs.listStatus(fs_path)) > 0
@@ -73,7 +73,7 @@ def ingest_journal(spark: SparkSession, feed: DataFrame, state_dir: str) -> Data
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         once = batch.dropDuplicates(["id"]).withColumn("_ok", js.is_clean_object(F.col("payload"))).persist()
         good = once.filter("_ok").drop("_ok").withColumn("span", F.floor(F.col("id") / IDS_PER_SPAN))
-        if _has_batches(spark, journal):
+        if has_batches(spark, journal):
             spans = [r.span for r in good.select("span").distinct().collect()]
             earlier = spark.read.schema(written).parquet(journal).filter((F.col("batch") < batch_id) & F.col("span").isin(spans))
             good = good.join(earlier.select("id"), "id", "left_anti")
@@ -93,11 +93,28 @@ def ingest_journal(spark: SparkSession, feed: DataFrame, state_dir: str) -> Data
         .start()
     )
     query.awaitTermination()
-    if not _has_batches(spark, journal):
+    if not has_batches(spark, journal):
         return spark.createDataFrame([], JOURNAL_SCHEMA)
     return spark.read.schema(written).parquet(journal).drop("batch", "span")
 
 
+def run_changes(spark: SparkSession, groups: DataFrame, write: Callable[[DataFrame, int], None], state_dir: str) -> None:
+    """Run a grouped stream to completion and hand ``write`` the groups that each batch changed; all groups stay in RocksDB."""
+    provider = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (
+            groups.writeStream.outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", f"{state_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, provider)
+
+
 def accepted_counts(spark: SparkSession, feed: DataFrame, state_dir: str) -> DataFrame:
     """Run the feed to completion, keeping per-order accepted-event counts; returns the final table."""
     accepted = feed.filter(text.is_in("event_type", ACCEPTED_TYPES)).dropDuplicates(["id"])
@@ -111,20 +128,8 @@ def accepted_counts(spark: SparkSession, feed: DataFrame, state_dir: str) -> Dat
     def write_changes(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    provider = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        query = (
-            counts.writeStream.outputMode("update")
-            .foreachBatch(write_changes)
-            .option("checkpointLocation", f"{state_dir}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    finally:
-        spark.conf.set(STATE_STORE, provider)
-    if not _has_batches(spark, table):
+    run_changes(spark, counts, write_changes, state_dir)
+    if not has_batches(spark, table):
         return spark.createDataFrame([], COUNTS_SCHEMA)
     # A count never falls and the times only spread, so an order's latest row is the extreme of all its rows.
     return spark.read.schema(COUNTS_SCHEMA).parquet(table).groupBy("order_id").agg(
