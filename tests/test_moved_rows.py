@@ -40,6 +40,11 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_full_load_writes_each_row_once_between_steps(spark, tmp_path, staged):
+    loads.load_everything(Shop(spark, write_shop(spark, tmp_path)))
+    assert sum(df.count() for _, df in staged) == 5
+
+
 def test_the_report_on_sound_tables_writes_nothing_between_steps(spark, tmp_path, staged):
     report = quality.full_report(quality.raw_tables(Shop(spark, write_shop(spark, tmp_path))))
     assert report.count() == 0 and sum(df.count() for _, df in staged) == 0
