@@ -40,6 +40,12 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_orders_are_checked_where_they_are_read(spark, sf001, staged, small_broadcasts):
+    shop = Shop(spark, sf001)
+    loads.load_order_rows(shop.orders, loads.load_customer_rows(shop.customers)[0])
+    assert "Exchange hashpartitioning" not in _plan(dict(staged)["screened_orders"])
+
+
 def test_a_full_load_writes_each_row_once_between_steps(spark, tmp_path, staged):
     loads.load_everything(Shop(spark, write_shop(spark, tmp_path)))
     assert sum(df.count() for _, df in staged) == 5
