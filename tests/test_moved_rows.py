@@ -56,6 +56,15 @@ def test_the_report_on_sound_tables_writes_nothing_between_steps(spark, tmp_path
     assert report.count() == 0 and sum(df.count() for _, df in staged) == 0
 
 
+def test_a_delivery_is_matched_with_its_orders_once(spark):
+    orders = table(spark, "store_orders", [order(1), order(2, created_at=dt.datetime(2026, 6, 2))])
+    events = table(spark, "store_order_events", [event(1), event(2, order_id=2), event(3, order_id=9), event(4, order_id=None)])
+    earlier, later = batches.split_delivery(orders, table(spark, "store_order_items", []), events, batches.BATCH_FROM)
+    assert [r["id"] for r in earlier["order_events"].collect()] == [1]
+    assert sorted(r["id"] for r in later["order_events"].collect()) == [2, 3, 4]
+    assert "Join" not in _plan(earlier["order_events"]) + _plan(later["order_events"])
+
+
 def test_clean_objects_whose_print_differs_in_length(spark):
     docs = [
         '{"a":1,"a":1e9}', '{"b":1e20,"a":1,"a":2}', '{"a": [ 1E5,2],"a":3}', '{"a":"\\u0001","b":1,"b":2}', '{"a":1.50}', '{"a":1} 2',
