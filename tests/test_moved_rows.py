@@ -46,6 +46,17 @@ def test_orders_are_checked_where_they_are_read(spark, sf001, staged, small_broa
     assert "Exchange hashpartitioning" not in _plan(dict(staged)["screened_orders"])
 
 
+def test_only_repeated_events_are_gathered(spark, sf001, staged, small_broadcasts):
+    shop = Shop(spark, sf001)
+    loads.load_event_rows(shop.events_raw, shop.orders)
+    assert _plan(dict(staged)["screened_order_events"]).count("Exchange hashpartitioning") == 1
+
+
+def test_one_event_of_each_id_stays(spark):
+    rows = table(spark, "store_order_events", [event(1), event(2), event(2), event(3), event(None), event(None)])
+    assert sorted((r["id"] for r in tables.once_per_id(rows).collect()), key=str) == [1, 2, 3, None]
+
+
 def test_a_full_load_writes_each_row_once_between_steps(spark, tmp_path, staged):
     loads.load_everything(Shop(spark, write_shop(spark, tmp_path)))
     assert sum(df.count() for _, df in staged) == 5
