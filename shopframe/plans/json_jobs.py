@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopframe.functions import ip, text
 from shopframe.functions import json as js
 from shopframe.operators.ids import sequential_ids
-from shopframe.operators.tables import absent_rows, update_where
+from shopframe.operators.tables import absent_rows, once_per_id, update_where
 from shopframe.plans import catalog
 from shopframe.plans.orders import events_with_addresses
 from shopframe.sources.sinks import publish, read_published
@@ -133,8 +133,12 @@ def json_checked_events(orders: DataFrame, events: DataFrame, as_of=CHECKED_AS_O
 
 
 def journal_export(events: DataFrame) -> DataFrame:
-    """The journal with readable addresses and indented payloads, in id order."""
-    doc = js.document(F.col("payload"))
+    """The journal with readable addresses and indented payloads, in id order.
+
+    Rows are put in order first: sorting reads them twice, and would otherwise parse and print every payload twice.
+    """
+    ordered = events.select("id", "event_type", "source_ip", "payload").orderBy("id")
+    doc = F.col("_doc")
     pretty = F.when(
         F.schema_of_variant(doc).startswith("OBJECT"),
         F.to_json(doc.cast("map<string,variant>"), {"pretty": "true"}),
@@ -143,9 +147,9 @@ def journal_export(events: DataFrame) -> DataFrame:
         F.to_json(doc.cast("array<variant>"), {"pretty": "true"}),
     ).otherwise(F.to_json(doc))
     return (
-        events_with_addresses(events.select("id", "event_type", "source_ip", "payload"))
+        events_with_addresses(ordered)
+        .withColumn("_doc", js.document(F.col("payload")))
         .select("id", "event_type", "source_ip", pretty.alias("payload"))
-        .orderBy("id")
     )
 
 
@@ -192,16 +196,16 @@ def log_json_checked_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_journal_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable journal export, also written as JSON-lines text files."""
-    export = journal_export(Shop(spark, data_dir).events)
+    export = journal_export(once_per_id(Shop(spark, data_dir).events_raw))
     from shopframe.session import fresh_dir
 
     path = fresh_dir(spark, "event_journal_export")
     export.select(F.to_json(F.struct("*")).alias("value")).write.text(path)
     return (
         spark.read.text(path)
+        .orderBy(F.get_json_object("value", "$.id").cast("bigint"))
         .select(F.from_json("value", "id bigint, event_type string, source_ip string, payload string").alias("r"))
         .select("r.*")
-        .orderBy("id")
     )
 
 

@@ -76,6 +76,11 @@ def test_a_delivery_is_matched_with_its_orders_once(spark):
     assert "Join" not in _plan(earlier["order_events"]) + _plan(later["order_events"])
 
 
+def test_the_export_sorts_payloads_before_it_parses_them(spark, sf001):
+    plan = _plan(json_jobs.journal_export(Shop(spark, sf001).events_raw))
+    assert "parseJson" in plan and "parseJson" not in plan[plan.index("Exchange rangepartitioning"):]
+
+
 def test_clean_objects_whose_print_differs_in_length(spark):
     docs = [
         '{"a":1,"a":1e9}', '{"b":1e20,"a":1,"a":2}', '{"a": [ 1E5,2],"a":3}', '{"a":"\\u0001","b":1,"b":2}', '{"a":1.50}', '{"a":1} 2',
