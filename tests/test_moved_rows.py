@@ -67,6 +67,11 @@ def test_the_report_on_sound_tables_writes_nothing_between_steps(spark, tmp_path
     assert report.count() == 0 and sum(df.count() for _, df in staged) == 0
 
 
+def test_a_strict_load_writes_each_row_once_between_steps(spark, tmp_path, staged):
+    assert {r["published"] for r in loads.load_if_clean(Shop(spark, write_shop(spark, tmp_path))).collect()} == {True}
+    assert sum(df.count() for _, df in staged) == 5
+
+
 def test_a_delivery_is_matched_with_its_orders_once(spark):
     orders = table(spark, "store_orders", [order(1), order(2, created_at=dt.datetime(2026, 6, 2))])
     events = table(spark, "store_order_events", [event(1), event(2, order_id=2), event(3, order_id=9), event(4, order_id=None)])
