@@ -46,6 +46,12 @@ def test_orders_are_checked_where_they_are_read(spark, sf001, staged, small_broa
     assert "Exchange hashpartitioning" not in _plan(dict(staged)["screened_orders"])
 
 
+def test_order_lines_are_checked_where_they_are_read(spark, sf001, staged, small_broadcasts):
+    shop = Shop(spark, sf001)
+    loads.load_item_rows(shop.items, shop.orders, shop.products)
+    assert "Exchange hashpartitioning" not in _plan(dict(staged)["screened_order_items"])
+
+
 def test_only_repeated_events_are_gathered(spark, sf001, staged, small_broadcasts):
     shop = Shop(spark, sf001)
     loads.load_event_rows(shop.events_raw, shop.orders)
