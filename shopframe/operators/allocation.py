@@ -18,6 +18,8 @@ makes progress; in practice a handful of rounds settles everything.
 
 Each round's state is written to the cluster-shared folder and read back,
 so lineage stays short and a lost executor recomputes at most one round.
+Requests and products grow with the shop, so their tables are merged rather
+than collected and sent to every task.
 """
 
 from __future__ import annotations
@@ -66,7 +68,7 @@ def allocate(
         # Request ids are clustered, so equal-width id ranges are uneven: cut the
         # ranges on each request's dense position in request order instead.
         positions = sequential_ids(state.select("request_id").distinct(), "request_id", "_position")
-        state = stage(state.join(positions, "request_id"), "allocation_round")
+        state = stage(state.join(positions.hint("merge"), "request_id"), "allocation_round")
         chunk = chunk_column(state, "_position", rows_per_chunk)
     settled_parts = []
     for _ in range(max_rounds):
@@ -91,13 +93,13 @@ def allocate(
         if verdict.filter(F.col("new_status") == "U").limit(1).count() == 0:
             break
         updated = (
-            state.join(verdict, "request_id", "left")
+            state.join(verdict.hint("merge"), "request_id", "left")
             .withColumn("status", F.coalesce(F.col("new_status"), F.col("status")))
             .drop("new_status")
             .filter(F.col("status") != "R")
         )
         open_products = updated.filter(F.col("status") == "U").select("product_id").distinct()
-        state = stage(updated.join(open_products, "product_id", "left_semi"), "allocation_round")
+        state = stage(updated.join(open_products.hint("merge"), "product_id", "left_semi"), "allocation_round")
     else:
         raise AllocationDidNotConverge(f"stock allocation still undecided after {max_rounds} rounds")
     settled = settled_parts[0]

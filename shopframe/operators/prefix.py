@@ -50,7 +50,8 @@ def exclusive_running_sums(
         key, "_chunk",
         *[F.coalesce(F.sum(f"_tot_{o}").over(before), F.lit(0)).alias(f"_off_{o}") for o in values],
     )
-    out = staged.join(offsets, [key, "_chunk"])
+    # Both sides are already dealt out by key and chunk; merged, the totals are not sent to every task.
+    out = staged.join(offsets.hint("merge"), [key, "_chunk"])
     for o in values:
         out = out.withColumn(o, F.col(f"_in_{o}") + F.col(f"_off_{o}"))
     drop: Sequence[str] = ["_chunk"] + [f"_in_{o}" for o in values] + [f"_off_{o}" for o in values]

@@ -8,6 +8,9 @@ Steps, each a DataFrame job:
    only fail on stock or not at all, which ones the serial procedure would accept.
 4. ``placement`` derives new orders, lines, stock, loyalty points, journal events,
    receipts and rejections from those decisions and publishes them together.
+
+Tables with a row for each request, order or customer are joined with the hint ``merge``: their files
+are small next to their rows in memory, so Spark would collect them and send them to every task.
 """
 
 from __future__ import annotations
@@ -112,7 +115,7 @@ def basket_sums(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     per_request = sums.groupBy("request_id").agg(
         F.max(F.col("quantity") > MAX_LINE_QUANTITY).alias("overflow"), F.count("*").alias("lines")
     )
-    summary = status.join(per_request, "request_id", "left").select(
+    summary = status.join(per_request.hint("merge"), "request_id", "left").select(
         "request_id", "items_ok",
         F.coalesce(F.col("overflow"), F.lit(False)).alias("overflow"),
         F.coalesce(F.col("lines"), F.lit(0)).alias("lines"),
@@ -140,7 +143,7 @@ class Baskets:
     def lines(self) -> DataFrame:
         """normalize_baskets: lines of requests whose sums all fit the quantity type."""
         ok = self.summary.filter(~F.col("overflow")).select("request_id")
-        return self.sums.join(ok, "request_id", "left_semi").select(
+        return self.sums.join(ok.hint("merge"), "request_id", "left_semi").select(
             "request_id", "product_id", F.col("quantity").cast("int")
         )
 
@@ -160,9 +163,9 @@ def validation(requests: DataFrame, customers: DataFrame, products: DataFrame,
     )
     active = customers.select(F.col("id").alias("customer_id"), F.col("is_active").alias("_active"))
     r = (
-        requests.join(baskets.summary, "request_id", "left")
-        .join(line_flags, "request_id", "left")
-        .join(active, "customer_id", "left")
+        requests.join(baskets.summary.hint("merge"), "request_id", "left")
+        .join(line_flags.hint("merge"), "request_id", "left")
+        .join(active.hint("merge"), "customer_id", "left")
     )
     reason = (
         F.when(F.char_length("customer_comment") > MAX_COMMENT, COMMENT_TOO_LONG)
@@ -185,7 +188,7 @@ def allocation(requests: DataFrame, customers: DataFrame, products: DataFrame,
     considered = reasons.filter(F.col("reason").isNull() | (F.col("reason") == NO_STOCK))
     lines = (
         baskets.lines
-        .join(considered.select("request_id"), "request_id", "left_semi")
+        .join(considered.select("request_id").hint("merge"), "request_id", "left_semi")
         .join(products.select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("stock")), "product_id")
     )
     return allocate(lines)
@@ -201,9 +204,9 @@ def _unique_numbers(new_orders: DataFrame, existing: DataFrame, max_rounds: int
     pending = new_orders.withColumn("order_number", order_number(F.col("order_id")))
     settled = None
     for attempt in range(1, max_rounds + 1):
-        clash_existing = pending.join(taken, "order_number", "left_semi").select("order_id")
+        clash_existing = pending.join(taken.hint("merge"), "order_number", "left_semi").select("order_id")
         dup = pending.groupBy("order_number").agg(F.min("order_id").alias("keep"), F.count("*").alias("n"))
-        clash_self = pending.join(dup.filter("n > 1"), "order_number").filter(
+        clash_self = pending.join(dup.filter("n > 1").hint("merge"), "order_number").filter(
             F.col("order_id") != F.col("keep")
         ).select("order_id")
         clashes = stage(clash_existing.unionByName(clash_self).distinct(), "number_clashes")
@@ -228,19 +231,19 @@ def placement(shop: Shop, as_of: dt.datetime = PLACED_AS_OF) -> dict[str, DataFr
     baskets = facts.lines
     accepted = decided.filter("accepted").select("request_id")
     price = products.select(F.col("id").alias("product_id"), "price")
-    lines = baskets.join(accepted, "request_id", "left_semi").join(price, "product_id")
+    lines = baskets.join(accepted.hint("merge"), "request_id", "left_semi").join(price, "product_id")
     totals = lines.groupBy("request_id").agg(
         F.sum(F.col("quantity") * F.col("price")).alias("_sum"), F.count("*").alias("items_count")
     ).withColumn("total_amount", F.round(F.col("_sum"), 2).try_cast("decimal(12,2)"))
     max_order = shop.orders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
     numbered = sequential_ids(totals, "request_id", "order_id", max_order)
     numbered = stage(numbered.join(
-        _unique_numbers(numbered.select("order_id"), shop.orders), "order_id"
+        _unique_numbers(numbered.select("order_id"), shop.orders).hint("merge"), "order_id"
     ), "numbered")
 
     receipts = (
-        reasons.join(decided, "request_id", "left")
-        .join(numbered.select("request_id", "order_id", "order_number", "total_amount"), "request_id", "left")
+        reasons.join(decided.hint("merge"), "request_id", "left")
+        .join(numbered.select("request_id", "order_id", "order_number", "total_amount").hint("merge"), "request_id", "left")
         .select(
             "request_id", "order_id", "order_number", "total_amount",
             F.when(F.col("order_id").isNull(), F.coalesce(F.col("reason"), F.lit(NO_STOCK))).alias("error"),
@@ -249,7 +252,7 @@ def placement(shop: Shop, as_of: dt.datetime = PLACED_AS_OF) -> dict[str, DataFr
     created = F.to_timestamp(F.lit(as_of.isoformat(sep=" ")))
     # Placed orders start as new and waiting, created now: the table's declared defaults.
     new_orders = with_defaults(
-        numbered.join(requests, "request_id").select(
+        numbered.join(requests.hint("merge"), "request_id").select(
             F.col("order_id").alias("id"), "order_number", "customer_id", "total_amount",
             "delivery_details", "customer_comment",
         ),
@@ -264,8 +267,8 @@ def placement(shop: Shop, as_of: dt.datetime = PLACED_AS_OF) -> dict[str, DataFr
         "_all", "order_id", {"_before": "items_count"},
     ).select("order_id", "_before")
     new_lines = (
-        lines.join(numbered.select("request_id", "order_id"), "request_id")
-        .join(lines_before, "order_id")
+        lines.join(numbered.select("request_id", "order_id").hint("merge"), "request_id")
+        .join(lines_before.hint("merge"), "order_id")
         .crossJoin(F.broadcast(max_line.select(F.col("m").cast("bigint").alias("_base"))))  # one row
         .withColumn("id", (
             F.col("_base") + F.col("_before")
@@ -279,7 +282,7 @@ def placement(shop: Shop, as_of: dt.datetime = PLACED_AS_OF) -> dict[str, DataFr
         "stock_quantity", F.col("stock_quantity") - F.coalesce(F.col("_taken"), F.lit(0))
     ).drop("_taken")
     earned = new_orders.groupBy("customer_id").agg(F.sum(loyalty_points(F.col("total_amount"))).alias("_earned"))
-    new_customers = customers.join(earned.withColumnRenamed("customer_id", "id"), "id", "left").withColumn(
+    new_customers = customers.join(earned.withColumnRenamed("customer_id", "id").hint("merge"), "id", "left").withColumn(
         "loyalty_points", F.col("loyalty_points") + F.coalesce(F.col("_earned"), F.lit(0))
     ).drop("_earned")
     max_event = shop.events_raw.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
@@ -360,7 +363,7 @@ def placed_orders(placed: PlacedShop) -> DataFrame:
     none = lambda name: F.coalesce(name, F.lit(0).cast("bigint")).alias(name)
     return (
         placed.output("receipts").filter("order_id is not null").select("request_id", "order_id")
-        .join(orders, "order_id").join(lines, "order_id", "left").join(events, "order_id", "left")
+        .join(orders.hint("merge"), "order_id").join(lines.hint("merge"), "order_id", "left").join(events.hint("merge"), "order_id", "left")
         .select("request_id", "order_id", "customer_id", "status", "total_amount", none("lines_count"), none("units"), "lines_total", none("events_count"), "event_total")
     )
 

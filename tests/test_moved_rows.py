@@ -9,7 +9,8 @@ import reference_models as ref
 from shop_rows import event, order, table, write_shop
 from shopframe.functions import json as js
 from shopframe.operators import tables
-from shopframe.plans import batches, json_jobs, loads, quality
+from shopframe.operators.prefix import exclusive_running_sums
+from shopframe.plans import batches, json_jobs, loads, placement, quality
 from shopframe.sources.tables import Shop
 
 
@@ -101,3 +102,11 @@ def test_clean_objects_whose_print_differs_in_length(spark):
     ]
     got = [r.c for r in spark.createDataFrame([(d,) for d in docs], "t string").select(js.is_clean_object(F.col("t")).alias("c")).collect()]
     assert got == [ref.Doc(d).clean_object for d in docs]
+
+
+def test_placed_requests_are_not_sent_to_every_task(spark, sf001):
+    placed = placement.placed_shop(spark, sf001)
+    assert "BroadcastExchange" not in _plan(placement.placed_orders(placed))
+    assert "BroadcastExchange" not in _plan(placement.placement(placed)["receipts"])
+    lines = spark.createDataFrame([(1, 1, 2), (1, 2, 3)], "product_id long, request_id long, quantity int")
+    assert "BroadcastExchange" not in _plan(exclusive_running_sums(lines, "product_id", "request_id", {"before": "quantity"}))
