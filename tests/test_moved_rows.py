@@ -110,3 +110,14 @@ def test_placed_requests_are_not_sent_to_every_task(spark, sf001):
     assert "BroadcastExchange" not in _plan(placement.placement(placed)["receipts"])
     lines = spark.createDataFrame([(1, 1, 2), (1, 2, 3)], "product_id long, request_id long, quantity int")
     assert "BroadcastExchange" not in _plan(exclusive_running_sums(lines, "product_id", "request_id", {"before": "quantity"}))
+
+
+def test_plain_objects_are_checked_without_parsing(spark):
+    # Made-up documents; the parser has to decide on all but the first five.
+    plain = ['{}', '{"a":"é","b":[1,-2.50,null]}', '{ "a" : {"b":{"c":true}} }', '{"a":": ","b":2}', '{"a":{"a":1}}']
+    other = ['{"a":1}{}', '{"a":1,}', '{"a":01}', '{"a":"\\u0001"}', '{"a":1e5}', '[1]', '{"a":1234567890123456}', '{"a":"b"c}', '{"a":{"b":{"c":{"d":1}}}}', None]
+    rows = spark.createDataFrame([(d,) for d in plain + other], "t string")
+    t = F.col("t")
+    assert [r[0] for r in rows.select(js._is_plain_object(t)).collect()] == [True] * len(plain) + [False] * len(other)
+    got = [r[0] for r in rows.filter("t is not null").select(js.is_clean_object(t)).collect()]
+    assert got == [ref.Doc(d).clean_object for d in plain + other[:-1]]
