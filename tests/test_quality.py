@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import reference_models as ref
 from conftest import data_root
+from shopframe.functions import text
 from shopframe.plans import quality as q
 from shopframe.sources.tables import Shop
 
@@ -238,3 +239,37 @@ def test_conformance_report_reads_each_table_once(spark, odd):
     rows = sum(df.count() for df in t.values())
     assert not q.full_report({name: counted(df) for name, df in t.items()}).isEmpty()
     assert reads.value == rows
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _held_by_collation(rows):
+    """What ``shared_keys`` must find, by grouping under the collation itself."""
+    groups = rows.dropna().groupBy(text.ci_ai("word").alias("word")).agg(F.collect_list("id").alias("ids")).collect()
+    return {(i, min(g["ids"])) for g in groups if len(g["ids"]) > 1 for i in g["ids"]}
+
+
+def test_shared_text_keys_follow_the_collation(spark):
+    words = ["Ab-1", "aB-1", "áb-1", "STRASSE", "straße", "Ждём", "жДЕМ", "x\u0001", "X", "alone", None, "ﬁn", "FIN", "", "é", "É", "one ", "one", "K", "k"]
+    rows = spark.createDataFrame(list(enumerate(words)), "id long, word string")
+    expected = _held_by_collation(rows)
+    assert {(0, 0), (1, 0), (2, 0), (3, 3), (4, 3), (5, 5), (6, 5), (14, 14), (15, 14)} <= expected
+    assert {tuple(r) for r in q.shared_keys(rows, [text.ci_ai("word")]).collect()} == expected
+
+
+def test_plain_texts_are_equal_under_the_collation_when_their_lower_case_is(spark):
+    letters = [chr(c) for c in range(32, 127)]
+    words = spark.createDataFrame([(a + b,) for a in letters for b in ["", *letters]], "word string")
+    assert words.filter(text.is_plain("word")).count() == 95 * 96
+    assert words.select(F.lower("word")).distinct().count() == words.select(text.ci_ai("word")).distinct().count()
+    assert words.groupBy(F.lower("word").alias("w")).agg(F.count_distinct(text.ci_ai("word")).alias("n")).filter("n > 1").isEmpty()
+
+
+def test_plain_text_keys_are_not_sorted_under_the_collation(spark, monkeypatch):
+    plans, stage = {}, q.stage
+    monkeypatch.setattr(q, "stage", lambda df, name: plans.update({name: _plan(df)}) or stage(df, name))
+    rows = spark.createDataFrame([(1, "Ab"), (2, "aB"), (3, "c")], "id long, word string")
+    assert {tuple(r) for r in q.shared_keys(rows, [text.ci_ai("word")]).collect()} == {(1, 1), (2, 1)}
+    assert "HashAggregate" in plans["shared_keys"] and "SortAggregate" not in plans["shared_keys"]
