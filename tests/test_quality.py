@@ -273,3 +273,10 @@ def test_plain_text_keys_are_not_sorted_under_the_collation(spark, monkeypatch):
     rows = spark.createDataFrame([(1, "Ab"), (2, "aB"), (3, "c")], "id long, word string")
     assert {tuple(r) for r in q.shared_keys(rows, [text.ci_ai("word")]).collect()} == {(1, 1), (2, 1)}
     assert "HashAggregate" in plans["shared_keys"] and "SortAggregate" not in plans["shared_keys"]
+
+
+def test_rules_are_compiled_not_interpreted(spark):
+    rules = [("check:low", F.col("id") < 2), ("check:none", F.lit(None).cast("boolean")), ("check:odd", F.col("id") % 2 == 1)]
+    named = spark.range(4).select("id", q.violated(rules).alias("broken"))
+    assert {r["id"]: r["broken"] for r in named.collect()} == {0: ["check:low"], 1: ["check:low", "check:odd"], 2: [], 3: ["check:odd"]}
+    assert "lambda" not in _plan(named)
